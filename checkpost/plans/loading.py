@@ -126,4 +126,4 @@ def quarantine_malformed_stops(spark: SparkSession, base: str) -> DataFrame:
 
 def raw_batch_audit(spark: SparkSession, base: str) -> DataFrame:
     """Per delivery: rows, repeated rows, malformed rows and the stop-date span."""
-    return audit.batch_audit(tables.raw_stops(spark, base))
+    return audit.batch_audit(tables.raw_stops_as_delivered(spark, base))
