@@ -10,7 +10,7 @@ from checkpost.functions import half_up_ratio
 OUTCOME_FIELDS = ["stop_outcome", "violation", "is_arrested"]
 
 
-def latest_outcomes(outcomes: DataFrame) -> DataFrame:
+def latest_outcomes(outcomes: DataFrame, fields: list[str] = OUTCOME_FIELDS) -> DataFrame:
     """One row per request_id: the record with the latest recorded_at, all its fields as recorded.
 
     A later record replaces an earlier one even when its fields are NULL.
@@ -18,9 +18,9 @@ def latest_outcomes(outcomes: DataFrame) -> DataFrame:
     aggregate Spark combines map-side, so a request with many corrections
     never gathers in one task.
     """
-    newest = F.max(F.struct("recorded_at", *OUTCOME_FIELDS)).alias("r")
+    newest = F.max(F.struct("recorded_at", *fields)).alias("r")
     return outcomes.groupBy("request_id").agg(newest).select(
-        "request_id", "r.recorded_at", *[F.col(f"r.{c}").alias(c) for c in OUTCOME_FIELDS]
+        "request_id", "r.recorded_at", *[F.col(f"r.{c}").alias(c) for c in fields]
     )
 
 
