@@ -39,20 +39,14 @@ def count_true(flag: str):
 
 
 def rank_desc(df: DataFrame, value: str, name: str) -> DataFrame:
-    """Add the descending RANK of a rounded rate over all rows of `df`.
+    """Add the descending RANK of `value` over all rows of `df`; equal values share a rank, the next skips.
 
-    Equal values share a rank and the next rank skips. The rank of a value
-    is 1 + the number of rows with a larger value, so it is computed over
-    the distinct values only: a rate rounded to 2 places in 0..100 has at
-    most 10,001 of them, a bounded table that is safe to window in one
-    partition and to broadcast back.
+    Meant for aggregated tables with one row per category (one per violation
+    label, say): the window runs in a single partition over those rows, after
+    the ledger has been reduced by a distributed aggregation, so the ledger is
+    scanned once and only the per-category table meets in one task.
     """
-    per_value = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    above = Window.orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = per_value.select(
-        value, (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("bigint").alias(name)
-    )
-    return df.join(F.broadcast(ranks), on=value, how="left")
+    return df.withColumn(name, F.rank().over(Window.orderBy(F.col(value).desc())).cast("bigint"))
 
 
 # ---- simple questions ------------------------------------------------------
