@@ -11,8 +11,9 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from checkpost.operators import metrics, profiling, questions, sketches
+from checkpost.operators import catalogue, metrics, profiling, questions, sketches
 from checkpost.plans import tables
+from checkpost.session import run_dir
 
 
 def _on_ledger(report, **params):
@@ -104,11 +105,17 @@ def dashboard_refresh(spark: SparkSession, base: str) -> DataFrame:
 
 
 def question_catalogue_run(spark: SparkSession, base: str) -> DataFrame:
-    """Every simple and advanced question over the ledger, as (question, row) JSON rows."""
-    ledger = tables.ledger(spark, base)
+    """Every simple and advanced question over the ledger, as (question, row) JSON rows.
+
+    The ledger is read once: a grouping-sets summary of it is stored under
+    the shared folder and every report is derived from that summary.
+    """
+    path = f"{run_dir(spark, 'question_catalogue_run')}/summary"
+    catalogue.ledger_summary(tables.ledger(spark, base)).write.parquet(path)
+    derived = catalogue.reports_from_summary(spark.read.parquet(path))
     out = None
-    for name, report in questions.QUESTIONS.items():
-        part = _as_json_rows(name, report(ledger)).withColumnRenamed("panel", "question")
+    for name in questions.QUESTIONS:
+        part = _as_json_rows(name, derived[name]).withColumnRenamed("panel", "question")
         out = part if out is None else out.unionByName(part)
     return out
 
