@@ -46,18 +46,15 @@ def flag_is_readable(c) -> Column:
 def parse_stop_date(c) -> Column:
     """A real calendar date written exactly yyyy-MM-dd, else NULL."""
     c = _col(c)
-    d = F.try_to_date(c, "yyyy-MM-dd")
-    return F.when(c.rlike(DATE_TEXT) & (F.date_format(d, "yyyy-MM-dd") == c), d)
+    return F.when(c.rlike(DATE_TEXT), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def parse_stop_time(c) -> Column:
     """h:m:s with one or two digits each and a valid clock reading, as HH:mm:ss; else NULL."""
     c = _col(c)
-    ok = c.rlike(TIME_TEXT)
-    h = F.regexp_extract(c, TIME_TEXT, 1).try_cast("int")
-    m = F.regexp_extract(c, TIME_TEXT, 2).try_cast("int")
-    s = F.regexp_extract(c, TIME_TEXT, 3).try_cast("int")
-    valid = ok & h.between(0, 23) & m.between(0, 59) & s.between(0, 59)
+    parts = F.split(c, ":")
+    h, m, s = [F.get(parts, i).try_cast("int") for i in range(3)]
+    valid = c.rlike(TIME_TEXT) & h.between(0, 23) & m.between(0, 59) & s.between(0, 59)
     return F.when(
         valid,
         F.concat_ws(":", F.lpad(h.cast("string"), 2, "0"), F.lpad(m.cast("string"), 2, "0"),
