@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from checkpost.functions import age_number, is_marker_or_null, marker_to_null
+from checkpost.functions import is_marker_or_null, marker_to_null
 from checkpost.schema import RAW_FIELDS
 
 
@@ -187,5 +187,5 @@ def median_driver_age(raw: DataFrame) -> DataFrame:
 __all__ = [
     "preview", "table_shape", "null_counts", "value_counts", "column_profile", "describe_categorical",
     "describe_numeric", "schema_report", "distinct_values", "distinct_stop_durations", "duplicate_report",
-    "median_driver_age", "age_number",
+    "median_driver_age",
 ]

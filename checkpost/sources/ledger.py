@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from checkpost.schema import LEDGER_COLUMNS, LEDGER_SCHEMA
+from checkpost.schema import LEDGER_SCHEMA
 
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -90,5 +90,3 @@ def retype_ledger_table(spark: SparkSession, source: str, target: str, types: di
     out.write.mode("errorifexists").format("parquet").saveAsTable(target)
     return spark.table(target)
 
-
-LEDGER_COLUMN_NAMES = LEDGER_COLUMNS
