@@ -2,15 +2,15 @@
 
 They predict a stop's outcome or violation from the fields a request form
 gives: gender, age, search and drug flags and the duration label. Training
-is Spark ML (distributed feature encoding and multinomial logistic
-regression); quality is measured on a held-out split against the
-majority-class baseline.
+is Spark ML (distributed feature encoding and a random forest, which can
+use interactions such as drugs with search); quality is measured on a
+held-out split against the majority-class baseline.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
@@ -31,7 +31,7 @@ def training_frame(ledger: DataFrame, target: str) -> DataFrame:
     )
 
 
-def classifier_pipeline(max_iter: int = 50) -> Pipeline:
+def classifier_pipeline(trees: int = 40, depth: int = 8, seed: int = 42) -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL],
                             handleInvalid="keep")
@@ -39,7 +39,7 @@ def classifier_pipeline(max_iter: int = 50) -> Pipeline:
     features = VectorAssembler(
         inputCols=[f"{c}_vec" for c in CATEGORICAL] + ["age", "age_missing", "searched", "drugs"], outputCol="features"
     )
-    model = LogisticRegression(maxIter=max_iter, family="multinomial", regParam=0.01)
+    model = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed)
     return Pipeline(stages=[*indexers, encoder, label, features, model])
 
 
