@@ -355,3 +355,25 @@ def run_question(ledger: DataFrame, name: str) -> DataFrame:
     except KeyError:
         raise KeyError(f"no question named {name!r}; choose one of {sorted(QUESTIONS)}") from None
     return ledger.transform(report)
+
+
+def search_type_breakdown(ledger: DataFrame) -> DataFrame:
+    """Per kind of search: stops that list it, arrests, drug-related stops and the arrest rate.
+
+    A search type may list several kinds separated by commas; each kind,
+    without outer spaces, counts for the stop. Stops with no search
+    ('No_search') or no type are left out. Exploding multiplies a stop by
+    the few kinds it lists, before a map-side combined aggregation.
+    """
+    kinds = (
+        ledger.where(F.col("search_type").isNotNull() & (F.col("search_type") != "No_search"))
+        .select(F.explode(F.split("search_type", ",")).alias("kind"), "is_arrested", "drug_related_stop")
+        .select(F.trim("kind").alias("search_kind"), "is_arrested", "drug_related_stop")
+        .where(F.col("search_kind") != "")
+    )
+    return kinds.groupBy("search_kind").agg(
+        F.count(F.lit(1)).alias("stops"),
+        count_true("is_arrested").alias("arrests"),
+        count_true("drug_related_stop").alias("drug_stops"),
+        rate("is_arrested", 4).alias("arrest_rate"),
+    )

@@ -127,3 +127,8 @@ def quarantine_malformed_stops(spark: SparkSession, base: str) -> DataFrame:
 def raw_batch_audit(spark: SparkSession, base: str) -> DataFrame:
     """Per delivery: rows, repeated rows, malformed rows and the stop-date span."""
     return audit.batch_audit(tables.raw_stops_as_delivered(spark, base))
+
+
+def delivery_lag_by_country(spark: SparkSession, base: str) -> DataFrame:
+    """How late delivered log lines arrive after their stop, per country."""
+    return audit.delivery_lag_by_country(tables.raw_stops(spark, base))
