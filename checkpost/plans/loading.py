@@ -28,9 +28,16 @@ def write_ledger(df: DataFrame, path: str) -> DataFrame:
 
 
 def clean_stops(spark: SparkSession, base: str) -> DataFrame:
-    """Clean the delivered logs into a new ledger table and return it."""
+    """Clean the delivered logs into a new ledger table and return it.
+
+    Unreadable input fails the job; so does input that cleans to no rows,
+    rather than storing an empty ledger.
+    """
     cleaned = cleaning.clean_stops(tables.raw_stops(spark, base))
-    return write_ledger(cleaned, f"{run_dir(spark, 'clean_stops')}/ledger")
+    stored = write_ledger(cleaned, f"{run_dir(spark, 'clean_stops')}/ledger")
+    if not stored.take(1):
+        raise ValueError(f"no stop rows to clean under {base}")
+    return stored
 
 
 def raw_to_violation_rankings(spark: SparkSession, base: str) -> DataFrame:
