@@ -8,7 +8,7 @@ turned into real NULLs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from checkpost.functions import marker_to_null
@@ -46,8 +46,6 @@ def read_stops_csv(spark: SparkSession, path: str, batch_file_column: bool = Tru
         spark.read.option("header", True)
         .option("escape", '"')
         .option("multiLine", True)
-        .option("nullValue", None)
-        .option("emptyValue", "")
         .schema(CSV_SCHEMA)
         .csv(path)
     )
@@ -55,8 +53,6 @@ def read_stops_csv(spark: SparkSession, path: str, batch_file_column: bool = Tru
     if not batch_file_column:
         return df
     meta = F.col("_metadata")
-    from pyspark.sql import Window
-
     w = Window.partitionBy("batch_file").orderBy(F.monotonically_increasing_id())
     df = df.select(
         "*",
