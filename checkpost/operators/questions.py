@@ -377,3 +377,41 @@ def search_type_breakdown(ledger: DataFrame) -> DataFrame:
         count_true("drug_related_stop").alias("drug_stops"),
         rate("is_arrested", 4).alias("arrest_rate"),
     )
+
+
+# Accented and typographic letters and the plain letters they fold to, position by position.
+ACCENTED = "àáâãäåçèéêëìíîïñòóôõöùúûüýÿ’‘"
+PLAIN = "aaaaaaceeeeiiiinooooouuuuyy''"
+
+
+def country_key(c):
+    """A country text folded for grouping variants: accents and case folded, dots dropped, spaces collapsed."""
+    folded = F.translate(F.lower(F.col(c) if isinstance(c, str) else c), ACCENTED, PLAIN)
+    return F.trim(F.regexp_replace(F.regexp_replace(folded, r"\.", ""), r"\s+", " "))
+
+
+def country_name_variants(ledger: DataFrame) -> DataFrame:
+    """Country texts that fold to the same key, with the rows of each variant.
+
+    One row per (country_key, country_name) for keys spelled more than one
+    way: rows of the variant, rows of the key, and how many variants the key
+    has. Counting is one aggregation per variant; the per-key totals are a
+    window over those few aggregated rows.
+    """
+    from pyspark.sql import Window as W
+
+    per_variant = (
+        ledger.where(F.col("country_name").isNotNull())
+        .groupBy("country_name")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .withColumn("country_key", country_key("country_name"))
+    )
+    by_key = W.partitionBy("country_key")
+    return (
+        per_variant.withColumns({
+            "key_rows": F.sum("rows").over(by_key),
+            "variants": F.count(F.lit(1)).over(by_key),
+        })
+        .where(F.col("variants") > 1)
+        .select("country_key", "country_name", "rows", "key_rows", "variants")
+    )

@@ -66,6 +66,7 @@ vehicle_stop_summary = _on_ledger(questions.vehicle_stop_summary)
 monthly_country_arrest_trend = _on_ledger(questions.monthly_country_arrest_trend)
 gender_share_by_country = _on_ledger(questions.gender_share_by_country)
 search_type_breakdown = _on_ledger(questions.search_type_breakdown)
+country_name_variants = _on_ledger(questions.country_name_variants)
 
 # Ledger profiles.
 preview_ledger = _on_ledger(profiling.preview)

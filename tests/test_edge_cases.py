@@ -139,3 +139,17 @@ def test_results_do_not_depend_on_partitioning(ledger):
     a = sorted(questions.arrest_rate_by_country_violation(ledger).collect())
     b = sorted(questions.arrest_rate_by_country_violation(ledger.repartition(7)).collect())
     assert a == b
+
+
+def test_country_variants_fold_case_accents_dots_and_spaces(spark):
+    # made-up country spellings
+    rows = [("India",), ("india ",), (" INDIA",), ("Côte d’Ivoire",), ("Cote d'Ivoire",), ("U.S.A.",), ("USA",),
+            ("USA",), ("Canada",), (None,)]
+    ledger = spark.createDataFrame(rows, "country_name string")
+    got = {(r.country_key, r.country_name): (r.rows, r.key_rows, r.variants)
+           for r in questions.country_name_variants(ledger).collect()}
+    assert got[("india", "India")] == (1, 3, 3)
+    assert got[("india", " INDIA")] == (1, 3, 3)
+    assert got[("cote d'ivoire", "Côte d’Ivoire")] == (1, 2, 2)
+    assert got[("usa", "USA")] == (2, 3, 2)
+    assert not any(k == "canada" for k, _ in got)
