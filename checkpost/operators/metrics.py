@@ -54,14 +54,16 @@ def gender_distribution(ledger: DataFrame) -> DataFrame:
     return counts.select("driver_gender", "total", half_up_ratio(F.col("total") * 100, all_rows, 4).alias("share_percent"))
 
 
-def headline_figures(ledger: DataFrame) -> DataFrame:
-    """The five headline figures as values, one row always, from one scan of the ledger.
+# Grouping ids of the page summary over (hour, violation, driver_gender): a 1 bit per column left out.
+WHOLE, BY_HOUR, BY_VIOLATION, BY_GENDER = 7, 3, 5, 6
 
-    The three averages, the counts per hour and the counts per violation come
-    out of a single grouping-sets aggregation (one scan, one shuffle); the
-    busiest hour and violation are then picked from those few rows.
-    Columns: average_stop_duration, avg_driver_age, arrest_rate, peak_hour,
-    peak_hour_stops, top_violation, top_violation_stops.
+
+def page_summary(ledger: DataFrame) -> DataFrame:
+    """Everything the dashboard's figures and charts need, from one scan of the ledger.
+
+    One grouping-sets aggregation gives the whole-ledger sums (for the three
+    averages) and the row counts per hour, per violation and per gender,
+    tagged with the grouping id `gid`; the result has a few hundred rows.
     """
     rows = ledger.select(
         duration_minutes("stop_duration").alias("minutes"),
@@ -69,8 +71,9 @@ def headline_figures(ledger: DataFrame) -> DataFrame:
         F.coalesce(F.col("is_arrested"), F.lit(False)).alias("arrested"),
         stop_hour("stop_time").alias("hour"),
         F.col("violation"),
+        F.col("driver_gender"),
     )
-    parts = rows.groupingSets([[], ["hour"], ["violation"]], "hour", "violation").agg(
+    return rows.groupingSets([[], ["hour"], ["violation"], ["driver_gender"]], "hour", "violation", "driver_gender").agg(
         F.grouping_id().alias("gid"),
         F.count(F.lit(1)).alias("n"),
         F.sum("minutes").alias("sum_minutes"),
@@ -79,20 +82,22 @@ def headline_figures(ledger: DataFrame) -> DataFrame:
         F.count("driver_age").alias("n_age"),
         F.count_if("arrested").alias("n_arrested"),
     )
-    everything, by_hour, by_violation = 3, 1, 2
-    peak = F.min(F.when(F.col("gid") == by_hour,
-                        F.struct((-F.col("n")).alias("o"), F.col("hour").isNotNull().alias("p"),
-                                 F.col("hour").alias("v"), F.col("n").alias("n"))))
-    top = F.min(F.when(F.col("gid") == by_violation,
-                       F.struct((-F.col("n")).alias("o"), F.col("violation").isNotNull().alias("p"),
-                                F.col("violation").alias("v"), F.col("n").alias("n"))))
-    whole = F.col("gid") == everything
+
+
+def headline_from_summary(parts: DataFrame) -> DataFrame:
+    """The five headline figures as values, one row always, from a page summary."""
+    def smallest_first(key: str, gid: int):
+        return F.min(F.when(F.col("gid") == gid,
+                            F.struct((-F.col("n")).alias("o"), F.col(key).isNotNull().alias("p"),
+                                     F.col(key).alias("v"), F.col("n").alias("n"))))
+
+    whole = F.col("gid") == WHOLE
     return parts.agg(
         F.max(F.when(whole, half_up_ratio(F.col("sum_minutes"), F.col("n_minutes"), 2))).alias("average_stop_duration"),
         F.max(F.when(whole, half_up_ratio(F.col("sum_age"), F.col("n_age"), 1))).alias("avg_driver_age"),
         F.max(F.when(whole, half_up_ratio(F.col("n_arrested") * 100, F.col("n"), 2))).alias("arrest_rate"),
-        peak.alias("peak"),
-        top.alias("top"),
+        smallest_first("hour", BY_HOUR).alias("peak"),
+        smallest_first("violation", BY_VIOLATION).alias("top"),
     ).select(
         "average_stop_duration", "avg_driver_age", "arrest_rate",
         F.col("peak.v").alias("peak_hour"), F.col("peak.n").alias("peak_hour_stops"),
@@ -100,9 +105,17 @@ def headline_figures(ledger: DataFrame) -> DataFrame:
     )
 
 
-def key_metrics(ledger: DataFrame) -> DataFrame:
-    """The five headline figures as display labels, 'N/A' for a missing value."""
-    h = headline_figures(ledger)
+def headline_figures(ledger: DataFrame) -> DataFrame:
+    """The five headline figures as values, one row always, from one scan of the ledger.
+
+    Columns: average_stop_duration, avg_driver_age, arrest_rate, peak_hour,
+    peak_hour_stops, top_violation, top_violation_stops.
+    """
+    return headline_from_summary(page_summary(ledger))
+
+
+def labels_of(h: DataFrame) -> DataFrame:
+    """Headline figures as display labels, 'N/A' for a missing value."""
     na = F.lit("N/A")
     return h.select(
         F.coalesce(F.concat(fixed_decimals("average_stop_duration", 2), F.lit(" min")), na).alias("average_stop_duration"),
@@ -113,7 +126,27 @@ def key_metrics(ledger: DataFrame) -> DataFrame:
     )
 
 
+def key_metrics(ledger: DataFrame) -> DataFrame:
+    """The five headline figures as display labels, 'N/A' for a missing value."""
+    return labels_of(headline_figures(ledger))
+
+
+def stops_by_violation_from_summary(parts: DataFrame, k: int = 10) -> DataFrame:
+    """The bar chart (the k most common violations) from a page summary."""
+    counts = parts.where(F.col("gid") == BY_VIOLATION).select("violation", F.col("n").alias("total_stops"))
+    return top_k(counts, k, [F.col("total_stops").desc()], ["violation"])
+
+
+def gender_distribution_from_summary(parts: DataFrame) -> DataFrame:
+    """The donut chart (stops and share per gender) from a page summary."""
+    counts = parts.where(F.col("gid") == BY_GENDER).select("driver_gender", F.col("n").alias("total"))
+    all_rows = F.sum("total").over(Window.partitionBy())
+    return counts.select("driver_gender", "total", half_up_ratio(F.col("total") * 100, all_rows, 4).alias("share_percent"))
+
+
 __all__ = [
     "avg_stop_duration", "avg_driver_age", "overall_arrest_rate", "peak_stop_hour", "top_violation",
     "stops_by_violation", "gender_distribution", "headline_figures", "key_metrics", "count_true",
+    "page_summary", "headline_from_summary", "labels_of", "stops_by_violation_from_summary",
+    "gender_distribution_from_summary",
 ]

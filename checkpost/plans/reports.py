@@ -89,15 +89,21 @@ def _as_json_rows(label: str, df: DataFrame) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, base: str) -> DataFrame:
     """One dashboard page run: the ledger preview, the headline labels and both chart tables.
 
-    The result is a long table (panel, row) with each panel's rows as JSON
-    text, so a page can render every panel from one result.
+    The ledger is read twice: once for the preview (a per-partition top-10)
+    and once for a stored page summary from which the figures and both
+    charts are taken. The result is a long table (panel, row) with each
+    panel's rows as JSON text, so a page can render every panel from one
+    result.
     """
     ledger = tables.ledger(spark, base)
+    path = f"{run_dir(spark, 'dashboard_refresh')}/summary"
+    metrics.page_summary(ledger).write.parquet(path)
+    summary = spark.read.parquet(path)
     panels = [
         ("preview", profiling.preview(ledger)),
-        ("key_metrics", metrics.key_metrics(ledger)),
-        ("stops_by_violation", metrics.stops_by_violation(ledger)),
-        ("gender_distribution", metrics.gender_distribution(ledger)),
+        ("key_metrics", metrics.labels_of(metrics.headline_from_summary(summary))),
+        ("stops_by_violation", metrics.stops_by_violation_from_summary(summary)),
+        ("gender_distribution", metrics.gender_distribution_from_summary(summary)),
     ]
     out = None
     for label, df in panels:

@@ -104,3 +104,20 @@ def test_dashboard_panels(spark, base):
     assert len(by["preview"]) == 10 and len(by["key_metrics"]) == 1
     assert 0 < len(by["stops_by_violation"]) <= 10
     assert abs(sum(r["share_percent"] for r in by["gender_distribution"]) - 100) < 0.01
+
+
+def test_dashboard_panels_equal_the_single_reports(spark, base, ledger):
+    from checkpost.operators import metrics, profiling
+
+    panels = reports.dashboard_refresh(spark, base).collect()
+    singles = {
+        "preview": profiling.preview(ledger),
+        "key_metrics": metrics.key_metrics(ledger),
+        "stops_by_violation": metrics.stops_by_violation(ledger),
+        "gender_distribution": metrics.gender_distribution(ledger),
+    }
+    for name, df in singles.items():
+        want = sorted(repr(json.loads(r[0])) for r in df.select(
+            F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})).collect())
+        got = sorted(repr(json.loads(p.row)) for p in panels if p.panel == name)
+        assert got == want, name
