@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from checkpost.llm import language_id, sharding, url_rules
+from checkpost.llm import decontamination, language_id, mixing, sharding, url_rules
 from checkpost.llm.columns import literal_rows, read_table
 
 URL_RULES = [
@@ -62,3 +62,40 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
         F.col("found.score").alias("score"),
         F.col("found.rejected").alias("rejected"),
     )
+
+
+def benchmark_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's words that stand in benchmark items, and whether they are a twentieth of it or more."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    found = decontamination.find_passages(docs, read_table(spark, base, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+#: Sources that make up the curated domain; all others are web pages.
+CURATED = ["src1", "src2", "src3", "src4"]
+MIX_LEVELS = ["domain", "lang", "source"]
+MIX_WEIGHTS = {"domain": {"web": 0.7, "curated": 0.3}, "lang": {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}}
+
+
+def mix_documents(docs: DataFrame) -> DataFrame:
+    """Documents chosen to the target weights, at most twice each, with `domain`, `tokens` and `epoch`."""
+    docs = docs.withColumns(
+        {
+            "domain": F.when(F.col("source").isin(CURATED), "curated").otherwise("web"),
+            "tokens": F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")),
+        }
+    )
+    return mixing.mix(docs, MIX_LEVELS, MIX_WEIGHTS, F.col("tokens"), key=["doc_id"])
+
+
+def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The documents of a training mix by domain, language and source, one row for each time one is read."""
+    mixed = mix_documents(read_table(spark, base, "documents").select("doc_id", "text", "lang", "source"))
+    return mixed.select("doc_id", *MIX_LEVELS, "tokens", "epoch")
