@@ -78,7 +78,7 @@ def find_passages(
     ends = docs.sparkSession.range(1).select(
         F.lit(None).cast("array<string>").alias("window"), F.lit(None).cast("array<string>").alias("items"), F.lit("").alias("word"), F.lit(0).alias("offset")
     )
-    probes = broadcast_if_small(rarest.unionByName(ends))
+    probes = broadcast_if_small(rarest.unionByName(ends).checkpoint())
     begin = F.col("at") - F.col("offset")
     fits = (begin >= 0) & (begin + F.size("window") <= F.size("own"))
     found = (

@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from checkpost.llm import decontamination, language_id, mixing, sharding, url_rules
+from checkpost.llm import (
+    decontamination,
+    language_id,
+    line_duplicates,
+    lm_scoring,
+    mixing,
+    near_duplicates,
+    sharding,
+    url_rules,
+)
 from checkpost.llm.columns import literal_rows, read_table
 
 URL_RULES = [
@@ -99,3 +108,20 @@ def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
     """The documents of a training mix by domain, language and source, one row for each time one is read."""
     mixed = mix_documents(read_table(spark, base, "documents").select("doc_id", "text", "lang", "source"))
     return mixed.select("doc_id", *MIX_LEVELS, "tokens", "epoch")
+
+
+def document_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's number of distinct five-word shingles and its group of near duplicates."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, base, "documents"))
+
+
+def document_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Every distinct line of the documents with its copies and its group of lines one edit apart."""
+    return line_duplicates.line_groups(read_table(spark, base, "documents"))
+
+
+def document_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's log probability under a language model learned from four fifths of them, and under word counts."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text", (~is_in_fold(5, 1)).alias("learn"))
+    scored = lm_scoring.score_texts(docs, learn="learn")
+    return scored.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
