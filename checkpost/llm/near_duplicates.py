@@ -27,11 +27,11 @@ from checkpost.llm.components import connected_components
 from checkpost.llm.words import mixed, shingle_sets
 
 #: A shingle of more nodes than this ties them together instead of giving all pairs.
-MANY = 32
+MANY = 64
 #: Nodes in a block.
 BLOCK = 500
 #: A shingle is counted as frequent where a batch of texts has it so often.
-FREQUENT = 4
+FREQUENT = 2
 #: Frequent shingles that the common order knows; the rest count as rare, which costs time only.
 KNOWN = 200_000
 #: Document ids up to this number are sent to every executor; more are joined by a shuffle.

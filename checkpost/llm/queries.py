@@ -12,6 +12,7 @@ from checkpost.llm import (
     lm_scoring,
     mixing,
     near_duplicates,
+    repeated_passages,
     sharding,
     url_rules,
 )
@@ -125,3 +126,8 @@ def document_scores(spark: SparkSession, base: str) -> DataFrame:
     docs = read_table(spark, base, "documents").select("doc_id", "text", (~is_in_fold(5, 1)).alias("learn"))
     scored = lm_scoring.score_texts(docs, learn="learn")
     return scored.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Every document without the passages of 50 bytes or more that earlier documents have: sizes and a digest."""
+    return repeated_passages.remove_repeated(read_table(spark, base, "documents")).drop("kept")

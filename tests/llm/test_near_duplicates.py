@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import pandas as pd
 import pytest
 
 from checkpost.llm import near_duplicates
@@ -56,3 +57,18 @@ def test_same_as_all_pairs(spark, monkeypatch, many, block):
 
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_batches_make_no_difference():
+    draw = random.Random(2)
+    rows = pd.DataFrame(sorted((draw.choice([1, 2, 2, 3, 4]), draw.randint(1, 300), 10, 1) for _ in range(400)), columns=["shingle", "node", "n", "need"])
+
+    def groups(size):
+        label = {n: n for n in rows["node"]}
+        for part in near_duplicates.match_prefixes(iter([rows.iloc[k : k + size] for k in range(0, len(rows), size)]), 0.8):
+            for a, b in zip(part["a"], part["b"]):
+                low, high = sorted((label[a], label[b]))
+                label = {k: low if v == high else v for k, v in label.items()}
+        return label
+
+    assert groups(400) == groups(90) == groups(7)
