@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from checkpost.schema import NULL_MARKERS
 
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIME_TEXT = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
-NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIME_TEXT = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
+NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 LEADING_NUMBER = r"^([0-9]+(\.[0-9]+)?)"
 
 

@@ -367,8 +367,7 @@ def search_type_breakdown(ledger: DataFrame) -> DataFrame:
     """
     kinds = (
         ledger.where(F.col("search_type").isNotNull() & (F.col("search_type") != "No_search"))
-        .select(F.explode(F.split("search_type", ",")).alias("kind"), "is_arrested", "drug_related_stop")
-        .select(F.trim("kind").alias("search_kind"), "is_arrested", "drug_related_stop")
+        .select(F.explode(F.array_distinct(F.transform(F.split("search_type", ","), F.trim))).alias("search_kind"), "is_arrested", "drug_related_stop")
         .where(F.col("search_kind") != "")
     )
     return kinds.groupBy("search_kind").agg(

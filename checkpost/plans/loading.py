@@ -7,6 +7,8 @@ DataFrame's lineage starts at the stored files.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 
 from checkpost.operators import audit, cleaning, profiling, questions
@@ -56,19 +58,21 @@ def append_raw_to_ledger(spark: SparkSession, base: str) -> DataFrame:
     return ledger_store.read_ledger(spark, target)
 
 
-def create_ledger_table(spark: SparkSession, base: str, database: str = "secure_check",
-                        table: str = "police_logs") -> DataFrame:
+def create_ledger_table(spark: SparkSession, base: str, database: str = "stops",
+                        table: str | None = None) -> DataFrame:
     """Create the ledger database and table when absent, fill a new table from the stored ledger.
 
-    A table that already exists is left as it is. The table lives under the
-    shared folder so every executor can reach it.
+    A table that already exists is left as it is. Unless one is named, the
+    table's name is made from the data folder's path, so each folder has its
+    own. Its rows are written under the shared folder first; the table appears
+    with all of them or, after a failure, not at all.
     """
-    exists = spark.catalog.tableExists(f"{database}.{table}")
-    location = None if exists else f"{run_dir(spark, 'create_ledger_table')}/{table}"
-    created = ledger_store.create_ledger_table(spark, database, table, location)
-    if not exists:
-        ledger_store.append_ledger(tables.ledger(spark, base), f"{database}.{table}")
-    return ledger_store.conform_to_ledger(created)
+    table = table or f"police_logs_{sha256(base.rstrip('/').encode()).hexdigest()[:12]}"
+    location = None
+    if not spark.catalog.tableExists(f"{database}.{table}"):
+        location = f"{run_dir(spark, 'create_ledger_table')}/{table}"
+        ledger_store.append_ledger_path(tables.ledger(spark, base), location)
+    return ledger_store.conform_to_ledger(ledger_store.create_ledger_table(spark, database, table, location))
 
 
 def retype_ledger_columns(spark: SparkSession, base: str,

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,8 +33,8 @@ def conform_to_ledger(df: DataFrame) -> DataFrame:
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored ledger with its fixed schema."""
-    return conform_to_ledger(spark.read.schema(LEDGER_SCHEMA).parquet(path))
+    """Read a stored ledger with its fixed schema. A missing column raises."""
+    return conform_to_ledger(spark.read.parquet(path))
 
 
 def ledger_ddl() -> str:
@@ -71,13 +71,19 @@ def append_ledger_path(df: DataFrame, path: str) -> None:
 def retype_columns(df: DataFrame, types: dict[str, str | T.DataType]) -> DataFrame:
     """Cast the mapped columns to new types, leaving the rest unchanged.
 
-    ANSI casts are used, so a value that cannot be converted fails the job
-    rather than turning into NULL.
+    A value that cannot be converted fails the job, whatever the session's ANSI
+    setting, rather than turning into NULL.
     """
     unknown = set(types) - set(df.columns)
     if unknown:
         raise ValueError(f"unknown columns: {sorted(unknown)}")
-    return df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns])
+
+    def retyped(name: str) -> Column:
+        new = F.col(name).try_cast(types[name])
+        lost = F.raise_error(F.concat(F.lit(f"{name} cannot take its new type: "), F.col(name).cast("string")))
+        return F.when(new.isNull() & F.col(name).isNotNull(), lost).otherwise(new).alias(name)
+
+    return df.select(*[retyped(c) if c in types else F.col(c) for c in df.columns])
 
 
 def retype_ledger_table(spark: SparkSession, source: str, target: str, types: dict[str, str]) -> DataFrame:

@@ -30,8 +30,8 @@ def conform_raw(raw: DataFrame) -> DataFrame:
 
 
 def read_raw_stops(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet copy of delivered stop logs, markers turned into NULL."""
-    return markers_to_null(conform_raw(spark.read.schema(RAW_SCHEMA).parquet(path)))
+    """Read a Parquet copy of delivered stop logs, markers turned into NULL. A missing column raises."""
+    return markers_to_null(conform_raw(spark.read.parquet(path)))
 
 
 def read_stops_csv(spark: SparkSession, path: str, batch_file_column: bool = True) -> DataFrame:
