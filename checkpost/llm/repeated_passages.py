@@ -27,8 +27,8 @@ from checkpost.llm.words import mixed
 
 #: Bytes of the shortest passage that counts.
 LENGTH = 50
-#: Bytes of a group.
-GROUP = 16
+#: Bytes of a group: three times eight. Fewer bytes would stand in many documents by chance.
+GROUP = 24
 #: Bits of the table of groups that several documents have. A wrong hit costs time only.
 BITS = 27
 BLOCK_BITS = 15
@@ -42,8 +42,10 @@ def anchors(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if count < 1:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     h = BYTES[data]
-    for reach in (1, 2, 4, 8):  # a hash of the GROUP bytes from each position on
+    for reach in (1, 2, 4):  # a hash of the eight bytes from each position on
         h = h[: len(h) - reach] * np.uint64(2 * reach + 1) + mixed(h[reach:])
+    size = len(data) - GROUP + 1
+    h = mixed(mixed(mixed(h[:size]) + h[8 : 8 + size]) + h[16 : 16 + size])
     # the smallest hash of all groups in each passage
     reach, span, least = 1, LENGTH - GROUP + 1, h
     while 2 * reach <= span:
