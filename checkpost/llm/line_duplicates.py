@@ -10,6 +10,8 @@ bit-parallel edit distance, all in Spark's own functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ def segment_keys(line: Column, edits: int) -> tuple[Column, Column]:
     """Hashes of a line's own segments, and of the places where a shorter or equal line's segments may stand.
 
     A hash covers the length of the line that is filed, the segment's number and its text.
+    Places outside the line are null.
     """
     filed, sought = [], []
     parts = edits + 1
@@ -37,44 +40,81 @@ def segment_keys(line: Column, edits: int) -> tuple[Column, Column]:
                 sought.append(F.when((begin + shift >= 0) & (length > 0), key))
                 if not shorter and not shift:
                     filed.append(key)
-    return F.array(*filed), F.array_compact(F.array(*sought))
+    return F.array(*filed), F.array(*sought)
+
+
+def using(value: Column, then: Callable[[Column], Column]) -> Column:
+    """An expression of a value that is worked out once, however often the expression names it."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
+
+
+def shared_start(left: Column, right: Column) -> Column:
+    """How many characters two strings have in common at their start, by steps of halving length."""
+    shorter = F.least(F.char_length(left), F.char_length(right))
+
+    def further(found: Column, step: Column) -> Column:
+        same = F.substring(left, found + 1, step) == F.substring(right, found + 1, step)
+        return F.when((found + step <= shorter) & same, found + step).otherwise(found)
+
+    return F.aggregate(F.array(*[F.lit(1 << k) for k in range(29, -1, -1)]), F.lit(0), further)
+
+
+def cut_and_turned(pair: Column) -> Column:
+    """Both strings without their shared start, read backwards."""
+    left, right = pair["left"], pair["right"]
+
+    def rest(text: Column, start: Column) -> Column:
+        return F.reverse(F.substring(text, start + 1, F.char_length(text)))
+
+    return using(shared_start(left, right), lambda n: F.struct(rest(left, n).alias("left"), rest(right, n).alias("right")))
 
 
 def within_edits(left: Column, right: Column, edits: int) -> Column:
     """Whether two lines are at most so many inserted, removed or replaced characters apart.
 
-    One bit stands for each diagonal of the band around the main one. For every
-    number of edits up to the limit, the bits say which diagonals can be reached;
-    one character of `right` moves them all at once.
+    What both have in common at their start and end is cut off first. Then one bit
+    stands for each diagonal of the band around the main one. For every number of
+    edits up to the limit, the bits say which diagonals can be reached; one
+    character of `right` moves them all at once.
     """
-    a, b = F.split(left, ""), F.split(right, "")
-    band = range(-edits, edits + 1)
+    pair = F.struct(left.alias("left"), right.alias("right"))
+
+    def letters(text: Column) -> Column:
+        return F.split(F.concat(text, F.lit(" ")), "")  # the same letter at both ends: no array is empty
+
+    def compare(rest: Column) -> Column:
+        both = F.struct(letters(rest["left"]).alias("a"), letters(rest["right"]).alias("b"))
+        return using(both, lambda arrays: band_reaches_end(arrays["a"], arrays["b"], edits))
 
-    def bits(state: Column, d: int) -> Column:
-        return state[f"d{d}"]
+    near = F.abs(F.char_length(left) - F.char_length(right)) <= edits
+    return F.when(near, using(pair, lambda p: using(cut_and_turned(p), lambda q: using(cut_and_turned(q), compare)))).otherwise(False)
+
+
+def band_reaches_end(a: Column, b: Column, edits: int) -> Column:
+    """Whether so many edits lead from one array of characters to the other; their sizes differ by no more."""
+    band = range(-edits, edits + 1)
 
     def reachable(masks: list[Column]) -> Column:
         return F.struct(*[m.cast("long").alias(f"d{d}") for d, m in enumerate(masks)])
 
     def step(state: Column, at: Column) -> Column:
-        letter = F.get(b, at)
-        same = sum(
-            (F.when(F.get(a, F.greatest(at + k, F.lit(-1))) == letter, F.lit(1 << (k + edits))).otherwise(F.lit(0)) for k in band), F.lit(0)
-        ).cast("long")
-        return F.element_at(F.transform(F.array(same), lambda m: moved(state, m)), 1)
+        def bit(letter: Column, k: int) -> Column:
+            return F.when(F.get(a, F.greatest(at + k, F.lit(-1))) == letter, F.lit(1 << (k + edits))).otherwise(F.lit(0))
+
+        same = using(F.get(b, at), lambda letter: sum((bit(letter, k) for k in band), F.lit(0)).cast("long"))
+        return using(same, lambda m: moved(state, m))
 
     def moved(state: Column, same: Column) -> Column:
-        new = [bits(state, 0).bitwiseAND(same)]
+        new = [state["d0"].bitwiseAND(same)]
         for d in range(1, edits + 1):
-            fewer = bits(state, d - 1)
-            mask = bits(state, d).bitwiseAND(same).bitwiseOR(fewer).bitwiseOR(F.shiftright(fewer, 1))
+            fewer = state[f"d{d - 1}"]
+            mask = state[f"d{d}"].bitwiseAND(same).bitwiseOR(fewer).bitwiseOR(F.shiftright(fewer, 1))
             new.append(mask.bitwiseOR(F.shiftleft(new[-1], 1)))
         return reachable(new)
 
     start = reachable([F.lit(sum(1 << (k + edits) for k in range(d + 1))) for d in range(edits + 1)])
-    gap = F.size(a) - F.size(b)
     end = F.aggregate(F.sequence(F.lit(0), F.size(b) - 1), start, step)
-    return F.when(F.abs(gap) <= edits, F.getbit(end[f"d{edits}"], (gap + edits).cast("int")) == 1).otherwise(False)
+    return F.getbit(end[f"d{edits}"], (F.size(a) - F.size(b) + edits).cast("int")) == 1
 
 
 def line_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", edits: int = 1) -> DataFrame:
@@ -95,7 +135,7 @@ def line_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", edi
     filed, sought = segment_keys(F.col("line"), edits)
     keys = lines.select(F.xxhash64("line").alias("line_id"), filed.alias("filed"), sought.alias("sought"))
     index = keys.select("line_id", F.explode("filed").alias("key")).distinct()
-    probes = keys.select(F.col("line_id").alias("other"), F.explode("sought").alias("key")).distinct()
+    probes = keys.select(F.col("line_id").alias("other"), F.explode("sought").alias("key")).where("key IS NOT NULL").distinct()
     pairs = index.join(probes, "key").where("line_id <> other")
     pairs = pairs.select(F.least("line_id", "other").alias("a"), F.greatest("line_id", "other").alias("b")).distinct().checkpoint()
 
