@@ -19,6 +19,8 @@ from checkpost.llm.components import connected_components
 
 #: Line ids up to this number are sent to every executor; more are joined by a shuffle.
 SMALL_ROWS = 200_000
+#: With one edit, a segment that more lines than this share is told apart by more of the line.
+MANY = 32
 
 
 def segment_keys(line: Column, edits: int) -> tuple[Column, Column]:
@@ -117,6 +119,61 @@ def band_reaches_end(a: Column, b: Column, edits: int) -> Column:
     return F.getbit(end[f"d{edits}"], (F.size(a) - F.size(b) + edits).cast("int")) == 1
 
 
+def texts_of(lines: DataFrame, ids: DataFrame) -> DataFrame:
+    """`line_id` and `line`, once for each of the distinct ids."""
+    ids = F.broadcast(ids) if ids.count() <= SMALL_ROWS else ids
+    return lines.select(F.xxhash64("line").alias("line_id"), "line").join(ids, "line_id").groupBy("line_id").agg(F.first("line").alias("line"))
+
+
+def halve(rows: DataFrame) -> DataFrame:
+    """File each line under both halves of its open part, the characters that its key doesn't cover yet.
+
+    One edit leaves one half unchanged; the other one stays open. begin and end
+    count in the shorter line of a pair; `longer` is 1 for lines that look for one
+    character less, whose text after the edit stands one place further on.
+    """
+    middle = F.floor((F.col("begin") + F.col("end")) / 2).cast("int")
+    before = F.substring("line", F.col("begin") + 1, middle - F.col("begin"))
+    after = F.substring("line", middle + F.col("longer") + 1, F.col("end") - middle)
+    halves = F.array(
+        F.struct(F.xxhash64("key", F.lit(0), before).alias("key"), middle.alias("begin"), F.col("end").alias("end")),
+        F.struct(F.xxhash64("key", F.lit(1), after).alias("key"), F.col("begin").alias("begin"), middle.alias("end")),
+    )
+    return rows.select("line_id", "longer", F.inline(halves)).distinct()
+
+
+def pairs_of_one_edit(lines: DataFrame) -> DataFrame:
+    """Pairs of line ids that may be one edit apart; a segment of many lines is extended until few share it."""
+    both = lines.select(F.xxhash64("line").alias("line_id"), "line", F.explode(F.array(F.lit(0), F.lit(1))).alias("longer"))
+    length = F.char_length("line") - F.col("longer")
+    rows = halve(both.withColumns({"key": F.xxhash64(length), "begin": F.lit(0), "end": length}).where("end > 0")).checkpoint()
+    pairs, texts = None, None
+    while True:
+        many = rows.where("end - begin > 1").groupBy("key").count().where(F.col("count") > MANY).select("key").checkpoint()
+        found = many.count()
+        many = F.broadcast(many) if found <= SMALL_ROWS else many
+        few = rows.join(many, "key", "left_anti") if found else rows
+        other = few.select("key", F.col("line_id").alias("other"), F.col("longer").alias("more"))
+        met = few.where("longer = 0").select("key", "line_id").join(other, "key").where("line_id < other OR (more = 1 AND line_id <> other)")
+        met = met.select("line_id", "other")
+        pairs = met if pairs is None else pairs.unionByName(met)
+        if not found:
+            return pairs
+        rows = rows.join(many, "key", "left_semi")
+        if texts is None:  # later rounds have no other lines
+            texts = texts_of(lines, rows.select("line_id").distinct()).checkpoint()
+        rows = halve(rows.join(texts, "line_id")).checkpoint()
+
+
+def pairs_of_edits(lines: DataFrame, edits: int) -> DataFrame:
+    """Pairs of line ids that share a segment where so many edits may leave it."""
+    filed, sought = segment_keys(F.col("line"), edits)
+    keys = lines.select(F.xxhash64("line").alias("line_id"), filed.alias("filed"), sought.alias("sought"))
+    index = keys.select("line_id", F.explode("filed").alias("key")).distinct()
+    probes = keys.select(F.col("line_id").alias("other"), F.explode("sought").alias("key")).where("key IS NOT NULL").distinct()
+    return index.join(probes, "key").where("line_id <> other").select("line_id", "other")
+
+
 def line_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", edits: int = 1) -> DataFrame:
     """One row for each distinct line: `line_id`, `n_chars`, `copies`, `first_doc` and `group_id`.
 
@@ -132,16 +189,9 @@ def line_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", edi
         .groupBy("line_id", "n_chars")
         .agg(F.count("*").alias("copies"), F.min("doc").alias("first_doc"))
     )
-    filed, sought = segment_keys(F.col("line"), edits)
-    keys = lines.select(F.xxhash64("line").alias("line_id"), filed.alias("filed"), sought.alias("sought"))
-    index = keys.select("line_id", F.explode("filed").alias("key")).distinct()
-    probes = keys.select(F.col("line_id").alias("other"), F.explode("sought").alias("key")).where("key IS NOT NULL").distinct()
-    pairs = index.join(probes, "key").where("line_id <> other")
+    pairs = pairs_of_one_edit(lines) if edits == 1 else pairs_of_edits(lines, edits)
     pairs = pairs.select(F.least("line_id", "other").alias("a"), F.greatest("line_id", "other").alias("b")).distinct().checkpoint()
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-    wanted = F.broadcast(wanted) if wanted.count() <= SMALL_ROWS else wanted
-    texts = lines.select(F.xxhash64("line").alias("line_id"), "line").join(wanted, "line_id").groupBy("line_id").agg(F.first("line").alias("line"))
+    texts = texts_of(lines, pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct())
     links = (
         pairs.join(texts.select(F.col("line_id").alias("a"), F.col("line").alias("left")), "a")
         .join(texts.select(F.col("line_id").alias("b"), F.col("line").alias("right")), "b")

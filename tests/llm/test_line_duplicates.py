@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from checkpost.llm.line_duplicates import line_groups, within_edits
+from checkpost.llm.line_duplicates import MANY, line_groups, pairs_of_one_edit, within_edits
 
 
 def distance(a, b):
@@ -59,3 +59,20 @@ def test_distance(spark):
     for r in got:
         d = distance(r.a, r.b)
         assert (r.e1, r.e2, r.e3) == (d <= 1, d <= 2, d <= 3), (r, d)
+
+
+def test_many_lines_share_a_segment(spark):
+    """Made-up lines that differ in a word at any place; some are one edit apart."""
+    draw = random.Random(5)
+    base = "the same words stand in each of these lines but for one"
+    lines = {base, base[1:], base + "s"}
+    while len(lines) < 150:
+        at = draw.randrange(len(base) - 3)
+        lines.add(base[:at] + "".join(draw.choices("xyz", k=3)) + base[at + draw.choice([2, 3]) :])
+    lines = sorted(lines)
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    ids = {r.id: r.line for r in df.select("line", F.xxhash64("line").alias("id")).collect()}
+    got = {frozenset((ids[r.line_id], ids[r.other])) for r in pairs_of_one_edit(df).collect()}
+    near = {frozenset((a, b)) for a in lines for b in lines if a < b and distance(a, b) <= 1}
+    assert near and near <= got
+    assert len(got) < len(lines) * MANY
