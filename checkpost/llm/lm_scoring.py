@@ -79,11 +79,14 @@ class Vocabulary:
         return np.where(known, self.counts[at], -1), np.where(classes >= 0, classes, shared)
 
 
-def log_classes(rows: list[np.ndarray], weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    """Log probability of every class at each token."""
-    scores = bias + sum(weights[r] for r in rows)
-    scores -= scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+def class_odds(rows: list[np.ndarray], weights: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """At each token, the odds of every class and their sum. Weights are a few units at most, so nothing overflows."""
+    odds = weights[rows[0]]
+    for r in rows[1:]:
+        odds += weights[r]
+    odds += bias
+    np.exp(odds, out=odds)
+    return odds, odds.sum(axis=1)
 
 
 def small_runs(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -109,8 +112,8 @@ def train(texts: DataFrame, vocabulary: Vocabulary, bias: np.ndarray) -> np.ndar
                 for _, tokens, shared, starts in small_runs(batch["text"].tolist()):
                     _, classes = vocabulary.look_up(tokens, shared)
                     rows = feature_rows(tokens, starts)
-                    found = np.exp(log_classes(rows, weights, bias))
-                    found *= -1
+                    found, sums = class_odds(rows, weights, bias)
+                    found /= -sums[:, None]
                     found[np.arange(len(tokens)), classes] += 1
                     for r in rows:
                         order = np.argsort(r, kind="stable")
@@ -184,7 +187,8 @@ def score_texts(docs: DataFrame, learn: str, doc_id: str = "doc_id", text: str =
             ids, hashes = batch["id"].to_numpy(), batch["hash"].to_numpy()
             for first, tokens, shared, starts in small_runs(batch["text"].tolist()):
                 times, classes = vocabulary.look_up(tokens, shared)
-                logs = log_classes(feature_rows(tokens, starts), weights, bias)[np.arange(len(tokens)), classes]
+                odds, sums = class_odds(feature_rows(tokens, starts), weights, bias)
+                logs = np.log(odds[np.arange(len(tokens)), classes]) - np.log(sums)
                 frequent = times >= 0
                 words = np.where(frequent, np.log10(np.maximum(times, 0) + 0.5), 0)
                 sizes = np.diff(np.r_[starts, len(tokens)])

@@ -52,7 +52,8 @@ def test_classes_add_up_to_one():
     weights = draw.normal(size=(lm_scoring.FEATURES, lm_scoring.CLASSES)).astype(np.float32)
     found, _, starts = lm_scoring.tokens_of([b"a b c", b"", b"d"])
     assert starts.tolist() == [0, 4, 5]
-    logs = lm_scoring.log_classes(lm_scoring.feature_rows(found, starts), weights, bias)
+    odds, sums = lm_scoring.class_odds(lm_scoring.feature_rows(found, starts), weights, bias)
+    logs = np.log(odds / sums[:, None])
     assert np.allclose(np.exp(logs).sum(axis=1), 1, atol=1e-5)
 
 
