@@ -77,7 +77,8 @@ def bits_of_block(rows: pd.DataFrame) -> pd.DataFrame:
 def find_earlier(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Spans of repeated passages, from runs of passages sorted by group.
 
-    Of a group that goes on in the next batch, each different passage is kept once, with its first document.
+    A run that an earlier document has as a whole is one span and needs no sorting. Of a group that
+    goes on in the next batch, each different passage is kept once, with its first document.
     """
     open_group, old_ids, old_keys = None, np.zeros(0, np.int64), np.zeros((0, LENGTH + 6), np.uint8)
     for batch in batches:
@@ -86,6 +87,13 @@ def find_earlier(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         groups = batch["group"].to_numpy()
         if groups[0] != open_group:
             old_ids, old_keys = old_ids[:0], old_keys[:0]
+        # ids rise within a group, so the first of equal runs has the smallest
+        same = pd.factorize(batch["bytes"])[0]
+        whole = batch["id"].to_numpy() > batch["id"].to_numpy()[np.unique(same, return_index=True)[1]][same]
+        copies = batch[whole]
+        yield pd.DataFrame({"id": copies["id"], "begin": copies["start"], "end": copies["start"] + copies["bytes"].map(len).astype(np.int64)})
+        batch = batch[~whole]
+        groups = batch["group"].to_numpy()
         data = np.frombuffer(b"".join(batch["bytes"]), np.uint8)
         sizes = batch["bytes"].map(len).to_numpy()
         counts = sizes - LENGTH + 1
