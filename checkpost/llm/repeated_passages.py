@@ -75,13 +75,16 @@ def bits_of_block(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def find_earlier(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Spans of repeated passages, from runs of passages sorted by group.
+    """Spans of repeated passages, from runs of passages sorted by group and id. Rows without bytes are spans already.
 
     A run that an earlier document has as a whole is one span and needs no sorting. Of a group that
     goes on in the next batch, each different passage is kept once, with its first document.
     """
     open_group, old_ids, old_keys = None, np.zeros(0, np.int64), np.zeros((0, LENGTH + 6), np.uint8)
     for batch in batches:
+        spans = batch["bytes"].isna()
+        yield batch.loc[spans, ["id", "begin", "end"]]
+        batch = batch[~spans]
         if not len(batch):
             continue
         groups = batch["group"].to_numpy()
@@ -89,9 +92,9 @@ def find_earlier(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             old_ids, old_keys = old_ids[:0], old_keys[:0]
         # ids rise within a group, so the first of equal runs has the smallest
         same = pd.factorize(batch["bytes"])[0]
-        whole = batch["id"].to_numpy() > batch["id"].to_numpy()[np.unique(same, return_index=True)[1]][same]
-        copies = batch[whole]
-        yield pd.DataFrame({"id": copies["id"], "begin": copies["start"], "end": copies["start"] + copies["bytes"].map(len).astype(np.int64)})
+        numbers = batch["id"].to_numpy()
+        whole = numbers > numbers[np.unique(same, return_index=True)[1]][same]
+        yield batch.loc[whole, ["id", "begin", "end"]]
         batch = batch[~whole]
         groups = batch["group"].to_numpy()
         data = np.frombuffer(b"".join(batch["bytes"]), np.uint8)
@@ -116,7 +119,7 @@ def find_earlier(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if len(place):
             cut = np.flatnonzero(np.r_[True, (np.diff(place) > 1) | (np.diff(row[place]) > 0)])
             a, b = place[cut], place[np.r_[cut[1:], len(place)] - 1]
-            offset = batch["start"].to_numpy()
+            offset = batch["begin"].to_numpy()
             yield pd.DataFrame({"id": ids[len(old_ids) :][a], "begin": offset[row[a]] + inner[a], "end": offset[row[b]] + inner[b] + LENGTH})
 
         open_group = groups[-1]
@@ -182,24 +185,37 @@ def remove_repeated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         table[block] = np.frombuffer(bits, np.uint8)
     table = table.reshape(-1)
 
+    columns = ["group", "id", "begin", "end", "bytes"]
+
     def list_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Runs filed under shared groups. One that a smaller id of the batch has too is only a span, without bytes."""
         for batch in batches:
+            batch = batch.sort_values("id")
+            first: dict[bytes, int] = {}
             parts = []
-            for i, t in zip(batch["id"], batch["text"]):
+            for i, t in zip(batch["id"].tolist(), batch["text"]):
                 raw = encode(t)
                 groups, starts, counts = anchors(raw)
                 bit = groups % (1 << BITS)
-                for k in np.flatnonzero(table[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1).tolist():
-                    a = int(starts[k])
-                    parts.append((groups[k], i, a, raw[a : a + int(counts[k]) + LENGTH - 1]))
+                hits = np.flatnonzero(table[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1)
+                spans: list[tuple[int, int]] = []
+                for group, a, b in zip(groups[hits].tolist(), starts[hits].tolist(), (starts + counts + LENGTH - 1)[hits].tolist()):
+                    run = raw[a:b]
+                    if first.setdefault(run, i) == i:
+                        parts.append((group, i, a, b, run))
+                    elif spans and a <= spans[-1][1]:
+                        spans[-1] = spans[-1][0], b
+                    else:
+                        spans.append((a, b))
+                parts += [(i, i, a, b, None) for a, b in spans]
                 if len(parts) > 50_000:
-                    yield pd.DataFrame(parts, columns=["group", "id", "start", "bytes"])
+                    yield pd.DataFrame(parts, columns=columns)
                     parts = []
             if parts:
-                yield pd.DataFrame(parts, columns=["group", "id", "start", "bytes"])
+                yield pd.DataFrame(parts, columns=columns)
 
     spans = (
-        known.mapInPandas(list_runs, "group long, id long, start long, bytes binary")
+        known.mapInPandas(list_runs, "group long, id long, begin long, end long, bytes binary")
         .repartition("group")
         .sortWithinPartitions("group", "id")
         .mapInPandas(find_earlier, "id long, begin long, end long")

@@ -51,8 +51,8 @@ def test_batches_make_no_difference():
     runs = []
     for i, text in made_texts():
         raw = (text or "").encode()
-        runs += [(g, i, a, raw[a : a + n + LENGTH - 1]) for g, a, n in zip(*(x.tolist() for x in anchors(raw)))]
-    rows = pd.DataFrame(sorted(runs), columns=["group", "id", "start", "bytes"])
+        runs += [(g, i, a, a + n + LENGTH - 1, raw[a : a + n + LENGTH - 1]) for g, a, n in zip(*(x.tolist() for x in anchors(raw)))]
+    rows = pd.DataFrame(sorted(runs), columns=["group", "id", "begin", "end", "bytes"])
 
     def bytes_of(size):
         parts = [rows.iloc[k : k + size].reset_index(drop=True) for k in range(0, len(rows), size)]
