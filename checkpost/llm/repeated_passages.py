@@ -31,7 +31,10 @@ LENGTH = 50
 GROUP = 24
 #: Bits of the table of groups that several documents have. A wrong hit costs time only.
 BITS = 27
-BLOCK_BITS = 15
+#: The table is made in blocks of so many bits, from codes of groups that are longer than a place in the table.
+BLOCK_BITS, MORE_BITS = 15, 9
+#: Codes that are added to a block before it drops those it has twice.
+HELD = 1 << 22
 BYTES = np.random.default_rng(31).integers(0, 2**63, 256, dtype=np.uint64)
 
 
@@ -45,7 +48,7 @@ def anchors(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for reach in (1, 2, 4):  # a hash of the eight bytes from each position on
         h = h[: len(h) - reach] * np.uint64(2 * reach + 1) + mixed(h[reach:])
     size = len(data) - GROUP + 1
-    h = mixed(mixed(mixed(h[:size]) + h[8 : 8 + size]) + h[16 : 16 + size])
+    h = mixed(mixed(mixed(h[:size]) + h[8 : 8 + size]) + h[GROUP - 8 : GROUP - 8 + size])
     # the smallest hash of all groups in each passage
     reach, span, least = 1, LENGTH - GROUP + 1, h
     while 2 * reach <= span:
@@ -60,18 +63,49 @@ def encode(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
 
+def at_most_twice(codes: np.ndarray) -> np.ndarray:
+    codes = np.sort(codes)
+    return codes[np.r_[True, True, codes[2:] != codes[:-2]][: len(codes)]]
+
+
 def list_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The groups of each batch and whether several of its documents have them."""
+    """The codes of each batch's groups by block, three bytes each; one that several documents have is there twice."""
+    width = BLOCK_BITS + MORE_BITS
+    edges = np.arange((1 << BITS - BLOCK_BITS) + 1, dtype=np.int64) << width
     for batch in batches:
-        own = [np.unique(anchors(encode(t))[0]) for t in batch["text"]]
-        groups, times = np.unique(np.concatenate([np.zeros(0, np.int64), *own]), return_counts=True)
-        yield pd.DataFrame({"group": groups, "documents": times.astype(np.int32)})
+        own = [np.unique(anchors(encode(t))[0] & ((1 << BITS + MORE_BITS) - 1)) for t in batch["text"]]
+        codes = at_most_twice(np.concatenate([np.zeros(0, np.int64), *own]))
+        bounds = np.searchsorted(codes, edges)
+        low, high = codes.astype(np.uint16), (codes >> 16).astype(np.uint8)
+        used = np.flatnonzero(np.diff(bounds))
+        places = [low[a:b].tobytes() + high[a:b].tobytes() for a, b in zip(bounds[used].tolist(), bounds[used + 1].tolist())]
+        yield pd.DataFrame({"block": used, "places": places})
+
 
+def bits_of_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The table's bits, from rows sorted by block."""
 
-def bits_of_block(rows: pd.DataFrame) -> pd.DataFrame:
-    bits = np.zeros(1 << BLOCK_BITS, bool)
-    bits[rows["at"].to_numpy()] = True
-    return pd.DataFrame({"block": rows["block"].iloc[:1], "bits": [np.packbits(bits).tobytes()]})
+    def bits(block: int, held: list[np.ndarray]) -> pd.DataFrame:
+        codes = np.sort(np.concatenate(held))
+        table = np.zeros(1 << BLOCK_BITS, bool)
+        table[codes[1:][codes[1:] == codes[:-1]] >> MORE_BITS] = True
+        return pd.DataFrame({"block": [block], "bits": [np.packbits(table).tobytes()]})
+
+    open_block, held, added = None, [], 0
+    for batch in batches:
+        for block, places in zip(batch["block"].tolist(), batch["places"]):
+            if block != open_block:
+                if held:
+                    yield bits(open_block, held)
+                open_block, held, added = block, [], 0
+            count = len(places) // 3
+            high = np.frombuffer(places, np.uint8, count, 2 * count).astype(np.uint32)
+            held.append(np.frombuffer(places, np.uint16, count) | high << np.uint32(16))
+            added += count
+            if added > HELD:
+                held, added = [at_most_twice(np.concatenate(held))], 0
+    if held:
+        yield bits(open_block, held)
 
 
 def find_earlier(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -169,15 +203,10 @@ def remove_repeated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     own = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     known = own.where("id IS NOT NULL AND text IS NOT NULL")
     shared = (
-        known.mapInPandas(list_groups, "group long, documents int")
-        .groupBy("group")
-        .agg(F.sum("documents").alias("documents"))
-        .where("documents > 1")
-        .select(F.expr(f"pmod(group, {1 << BITS})").alias("bit"))
-        .select(F.shiftright("bit", BLOCK_BITS).alias("block"), F.expr(f"bit % {1 << BLOCK_BITS}").alias("at"))
-        .distinct()
-        .groupBy("block")
-        .applyInPandas(bits_of_block, "block long, bits binary")
+        known.mapInPandas(list_groups, "block int, places binary")
+        .repartition("block")
+        .sortWithinPartitions("block")
+        .mapInPandas(bits_of_blocks, "block int, bits binary")
         .toPandas()  # 16 MB at most
     )
     table = np.zeros((1 << BITS - BLOCK_BITS, 1 << BLOCK_BITS - 3), np.uint8)
@@ -196,7 +225,7 @@ def remove_repeated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
             for i, t in zip(batch["id"].tolist(), batch["text"]):
                 raw = encode(t)
                 groups, starts, counts = anchors(raw)
-                bit = groups % (1 << BITS)
+                bit = groups >> MORE_BITS & ((1 << BITS) - 1)
                 hits = np.flatnonzero(table[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1)
                 spans: list[tuple[int, int]] = []
                 for group, a, b in zip(groups[hits].tolist(), starts[hits].tolist(), (starts + counts + LENGTH - 1)[hits].tolist()):
