@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -108,6 +109,23 @@ def bits_of_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield bits(open_block, held)
 
 
+def suffix_order(parts: np.ndarray) -> np.ndarray:
+    """Sort passages, given as rows of eight-byte numbers; equal ones stay in the order they have.
+
+    Most that are equal in the first two numbers are equal in all, so only the others are compared further.
+    """
+    order = np.lexsort((parts[:, 1], parts[:, 0]))
+    ordered = parts[order]
+    same = ordered[1:] == ordered[:-1]
+    tied = same[:, :2].all(axis=1)
+    run = np.cumsum(np.r_[True, ~tied]) - 1
+    unlike = np.zeros(len(order), bool)
+    unlike[run[1:][tied & ~same.all(axis=1)]] = True
+    place = np.flatnonzero(unlike[run])
+    order[place] = order[place][np.lexsort(ordered[place].T[::-1])]
+    return order
+
+
 def find_earlier(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Spans of repeated passages, from runs of passages sorted by group and id. Rows without bytes are spans already.
 
@@ -142,8 +160,8 @@ def find_earlier(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         keys[len(old_ids) :, :LENGTH] = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[begin]
         ids = np.r_[old_ids, batch["id"].to_numpy()[row]]
         parts = keys.view(">u8").astype(np.uint64)
-        order = np.lexsort((ids, *parts.T[::-1]))
-        first = np.r_[True, (parts[order][1:] != parts[order][:-1]).any(axis=1)]
+        order = suffix_order(parts)
+        first = np.r_[True, (parts[order[1:]] != parts[order[:-1]]).any(axis=1)]
         earlier = np.empty(len(order), np.int64)
         earlier[order] = ids[order][first][np.cumsum(first) - 1]
         repeated = (ids > earlier)[len(old_ids) :]
@@ -214,34 +232,37 @@ def remove_repeated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         table[block] = np.frombuffer(bits, np.uint8)
     table = table.reshape(-1)
 
-    columns = ["group", "id", "begin", "end", "bytes"]
+    columns = ["group", "id", "begin", "end"]
 
     def list_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Runs filed under shared groups. One that a smaller id of the batch has too is only a span, without bytes."""
         for batch in batches:
             batch = batch.sort_values("id")
             first: dict[bytes, int] = {}
-            parts = []
+            parts, runs = [], []
             for i, t in zip(batch["id"].tolist(), batch["text"]):
                 raw = encode(t)
                 groups, starts, counts = anchors(raw)
                 bit = groups >> MORE_BITS & ((1 << BITS) - 1)
                 hits = np.flatnonzero(table[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1)
-                spans: list[tuple[int, int]] = []
-                for group, a, b in zip(groups[hits].tolist(), starts[hits].tolist(), (starts + counts + LENGTH - 1)[hits].tolist()):
-                    run = raw[a:b]
-                    if first.setdefault(run, i) == i:
-                        parts.append((group, i, a, b, run))
-                    elif spans and a <= spans[-1][1]:
-                        spans[-1] = spans[-1][0], b
-                    else:
-                        spans.append((a, b))
-                parts += [(i, i, a, b, None) for a, b in spans]
-                if len(parts) > 50_000:
-                    yield pd.DataFrame(parts, columns=columns)
-                    parts = []
-            if parts:
-                yield pd.DataFrame(parts, columns=columns)
+                if not len(hits):
+                    continue
+                groups, begins, ends = groups[hits], starts[hits], starts[hits] + counts[hits] + LENGTH - 1
+                own = [raw[a:b] for a, b in zip(begins.tolist(), ends.tolist())]
+                new = np.array([first.setdefault(run, i) == i for run in own])
+                parts.append((groups[new], np.full(new.sum(), i), begins[new], ends[new]))
+                runs += compress(own, new)
+                begins, ends = begins[~new], ends[~new]
+                if len(begins):  # runs that overlap are one span
+                    cut = np.flatnonzero(np.r_[True, begins[1:] > ends[:-1]])
+                    begins, ends = begins[cut], ends[np.r_[cut[1:], len(ends)] - 1]
+                    parts.append((np.full(len(cut), i), np.full(len(cut), i), begins, ends))
+                    runs += [None] * len(cut)
+                if len(runs) > 50_000:
+                    yield pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*parts)))) | {"bytes": runs})
+                    parts, runs = [], []
+            if runs:
+                yield pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*parts)))) | {"bytes": runs})
 
     spans = (
         known.mapInPandas(list_runs, "group long, id long, begin long, end long, bytes binary")
