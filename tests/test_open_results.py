@@ -63,6 +63,13 @@ def test_approx_top_vehicles_meet_bounds(ledger):
             assert plate in got
 
 
+def test_approx_top_vehicles_count_missing_plates(spark):
+    plates = [None] * 50 + ["A"] * 30 + [f"P{i}" for i in range(200)]  # made up for the test
+    df = spark.createDataFrame([(p, True) for p in plates] + [("B", False)] * 99, "vehicle_number string, search_conducted boolean")
+    got = [tuple(r) for r in sketches.approx_top_searched_vehicles(df).collect()]
+    assert got[:2] == [(None, 50), ("A", 30)] and len(got) == 10
+
+
 def test_narratives_name_predictions_and_never_null(spark, base, ledger):
     narrated = predictions.narrate_predictions(spark, base)
     direct = prediction.predict_stops(ledger, tables.stop_requests(spark, base))
