@@ -187,20 +187,40 @@ def count_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"language": language, "letters": groups.view(np.int64), "times": times})
 
 
+def sample_ends(texts: DataFrame, sample_chars: int) -> dict[str, tuple[int, int]]:
+    """For each language, the last slot of texts to learn from and the last one of those that set the limit.
+
+    texts: `language`, `slot` and `chars` of each distinct text.
+    """
+    # a very long text counts as a hundredth of the sample, so it can't stand in for all others
+    weight = F.least("chars", F.lit(max(1, sample_chars // 100)))
+    slots = texts.groupBy("language", "slot").agg(F.sum(weight).alias("chars")).toPandas().sort_values("slot")
+    ends = {}
+    for name, own in slots.groupby("language"):
+        before = own["chars"].cumsum() - own["chars"]
+        bound = min(sample_chars, own["chars"].sum() / 2)
+        ends[name] = tuple(int(own["slot"][before < k * bound].max()) for k in (1, 2))
+    return ends
+
+
 def train(labelled: DataFrame, text: str, language: str, sample_chars: int = 1_000_000) -> Models:
     """Fit the models to rows with a language and a text.
 
-    sample_chars: of each language, texts of about so many characters are
-    learned from, drawn evenly by a hash of the text; as many more set the limit
-    of its costs. So the model's size doesn't follow the table's.
+    sample_chars: of each language, distinct texts of about so many characters are
+    learned from, in the order of a hash of the text; as many more set the limit
+    of its costs. So the model's size doesn't follow the table's. A language with
+    few texts learns from half of them, and from one at least.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("language")).dropna()
-    sizes = {r.language: r.chars for r in rows.groupBy("language").agg(F.sum(F.length("text")).alias("chars")).collect()}
-    if not sizes:
+    rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("language")).dropna().where(F.col("text").rlike(r"\p{L}"))
+    place = F.xxhash64("text") / 2.0**64 + 0.5
+    # slots widen with the place: each is a hundredth of all before it, however small the sample's share is
+    rows = rows.withColumn("slot", F.floor(F.log2(F.greatest(place, F.lit(2.0**-50))) * 64))
+    distinct = rows.select("language", "slot", F.xxhash64("text").alias("hash"), F.length("text").alias("chars")).distinct()
+    ends = sample_ends(distinct, sample_chars)
+    if not ends:
         return Models({})
-    shares = F.create_map(*[F.lit(x) for k, v in sizes.items() for x in (k, min(0.5, sample_chars / max(v, 1)))])
-    place = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    rows = rows.withColumn("part", F.floor(place / shares[F.col("language")])).where("part < 2")
+    learned, judged = (F.create_map(*[F.lit(x) for k, v in ends.items() for x in (k, v[n])])[F.col("language")] for n in (0, 1))
+    rows = rows.where(F.col("slot") <= judged).withColumn("part", F.when(F.col("slot") <= learned, 0).otherwise(1)).distinct()
     counted = (
         rows.where("part = 0")
         .select("language", "text")

@@ -56,3 +56,20 @@ def test_nothing_to_learn_from(spark):
     models = train(spark.createDataFrame([], "text string, lang string"), "text", "lang")
     df = spark.createDataFrame([("abc",)], "text string")
     assert df.select(identify(F.col("text"), models).alias("f")).first().f.language == "und"
+
+
+def test_every_language_is_learned(spark):
+    """Made-up languages of one text each, with letters of their own."""
+    known = [(chr(0x4E00 + k) * 30, f"l{k}") for k in range(12)]
+    models = train(spark.createDataFrame([*known, ("123", "l3"), ("45", "l4")], "text string, lang string"), "text", "lang")
+    assert models.languages == sorted(k for _, k in known)
+    df = spark.createDataFrame(known, "text string, lang string").withColumn("found", identify(F.col("text"), models))
+    assert all(r.found.language == r.lang and not r.found.rejected for r in df.collect())
+
+
+def test_copied_and_long_texts_leave_room_for_others(spark):
+    """Made-up texts with a letter of their own each, beside one with many copies and one that is very long."""
+    others = [(chr(0x4E00 + k) * 30, "aa") for k in range(200)]
+    rows = [*others, *[("kako " * 20, "aa")] * 3000, ("riba " * 100_000, "aa")]
+    models = train(spark.createDataFrame(rows, "text string, lang string"), "text", "lang", sample_chars=20_000)
+    assert (models.groups[0] >= 0x4E00).sum() >= 70
