@@ -1,12 +1,14 @@
-"""Scoring texts with a hashed maximum-entropy language model.
+"""Scoring texts with a maximum-entropy language model.
 
 A word's probability has two factors: that of its class after the words before
 it, and that of the word within its class. The class comes from a softmax over
-weights of hashed features: the word before, the two words before, and the word
-before the last one (a skip). The weights are trained by gradient updates that
-every partition of the training texts adds to. Within a class, and for the
-plain model to compare with, words have their smoothed counts over all training
-texts.
+weights of its contexts: the word before, the two words before, and the word
+before the last one (a skip). Every context seen in training has weights of its
+own, one for each class that followed it. Within a class, and for the plain
+model to compare with, words have their smoothed counts over all training texts.
+
+The weights are dealt out by context, the texts in chunks. A chunk is sent the
+weights of its own contexts only, so no task holds all of them.
 
 Frequent words are known to every task. Counts of all others are joined to the
 texts that have them, so the model has no limit on its vocabulary.
@@ -14,7 +16,9 @@ texts that have them, so the model has no limit on its vocabulary.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -28,11 +32,13 @@ FREQUENT = 100_000
 #: Classes: the most frequent words have one each, others share one by their last byte.
 OWN, SHARED = 32, 32
 CLASSES = OWN + SHARED
-#: Rows of the weight table.
-FEATURES = 1 << 12
-#: Gradient rounds; each learns from its own share of the training texts.
+#: Rounds of training, each over all training texts.
 ROUNDS = 2
+#: Bytes of text in a chunk.
+CHUNK = 8_000_000
 END = np.uint64(0x1D8AF0E63C5B9247)
+#: The bits of a context's hash that are kept: 48, so that differences between sorted ones pack into four bytes.
+CONTEXT = np.uint64(0xFFFFFFFFFFFF0000)
 ORDERS = ((1,), (1, 2), (2,))
 
 
@@ -47,17 +53,17 @@ def tokens_of(run: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.insert(words, at, END), OWN + np.insert(last.astype(np.int64) % SHARED, at, 0), bounds[:-1] + np.arange(len(run))
 
 
-def feature_rows(tokens: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
-    """For each kind of feature, the row of weights it selects at each token; contexts begin with the text."""
+def contexts_of(tokens: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+    """For each kind of context, its hash at each token; contexts begin with the text."""
     place = np.arange(len(tokens)) - np.repeat(starts, np.diff(np.r_[starts, len(tokens)]))
     back = {k: np.where(place >= k, np.r_[np.zeros(k, np.uint64), tokens[:-k]][: len(tokens)], np.uint64(0)) for k in (1, 2)}
-    rows = []
+    found = []
     for number, order in enumerate(ORDERS, 1):
         h = np.full(len(tokens), number, np.uint64)
         for k in order:
             h = mixed(h * np.uint64(31) + back[k])
-        rows.append((h % np.uint64(FEATURES)).astype(np.int64))
-    return rows
+        found.append(h & CONTEXT)
+    return found
 
 
 class Vocabulary:
@@ -79,12 +85,32 @@ class Vocabulary:
         return np.where(known, self.counts[at], -1), np.where(classes >= 0, classes, shared)
 
 
-def class_odds(rows: list[np.ndarray], weights: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """At each token, the odds of every class and their sum. Weights are a few units at most, so nothing overflows."""
-    odds = weights[rows[0]]
-    for r in rows[1:]:
-        odds += weights[r]
-    odds += bias
+@dataclass
+class Weights:
+    """Of sorted contexts, the classes that followed each in training and their weights, one context after the other."""
+
+    contexts: np.ndarray
+    sizes: np.ndarray
+    classes: np.ndarray
+    values: np.ndarray
+
+    def __post_init__(self):
+        self.begins = np.cumsum(self.sizes, dtype=np.int64) - self.sizes
+
+    def places(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All weights of the context at each token: the token's number and the weight's."""
+        at = np.searchsorted(self.contexts, contexts)
+        sizes = self.sizes[at].astype(np.int64)
+        shift = self.begins[at] - (np.cumsum(sizes) - sizes)
+        return np.repeat(np.arange(len(at)), sizes), np.repeat(shift, sizes) + np.arange(sizes.sum())
+
+
+def class_odds(places: list[tuple[np.ndarray, np.ndarray]], size: int, weights: Weights, bias: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """At each of `size` tokens, the odds of every class and their sum. Weights are a few units at most, so nothing overflows."""
+    odds = np.tile(bias, (size, 1))
+    flat = odds.reshape(-1)
+    for token, entry in places:
+        flat[token * CLASSES + weights.classes[entry]] += weights.values[entry]
     np.exp(odds, out=odds)
     return odds, odds.sum(axis=1)
 
@@ -94,47 +120,134 @@ def small_runs(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.nd
         yield first, *tokens_of(run)
 
 
-def train(texts: DataFrame, vocabulary: Vocabulary, bias: np.ndarray) -> np.ndarray:
-    """Weights of all features, from rows of `text`.
+def pack(values: np.ndarray) -> bytes:
+    """Compressed, with the first bytes of all values before their second ones."""
+    return zlib.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+
+
+def unpack(packed: bytes, kind: type) -> np.ndarray:
+    data = np.frombuffer(zlib.decompress(packed), np.uint8)
+    return np.ascontiguousarray(data.reshape(np.dtype(kind).itemsize, -1).T).reshape(-1).view(kind)
+
+
+def pack_sorted(values: np.ndarray) -> bytes:
+    return pack(np.diff(values, prepend=values.dtype.type(0)))
+
+
+def unpack_sorted(packed: bytes, kind: type) -> np.ndarray:
+    return np.cumsum(unpack(packed, kind), dtype=kind)
+
+
+def rounded(values: np.ndarray) -> np.ndarray:
+    """To eight binary digits, which pack into two bytes."""
+    return ((values.astype(np.float32).view(np.uint32) + np.uint32(0x8000)) & np.uint32(0xFFFF0000)).view(np.float32)
+
+
+def shard_bounds(contexts: np.ndarray, shards: int) -> np.ndarray:
+    """Where each shard's range of hashes begins in sorted contexts, and the end."""
+    edges = np.array([(k << 64) // shards for k in range(shards)], np.uint64)
+    return np.r_[np.searchsorted(contexts, edges), len(contexts)]
 
-    A round adds up the gradient over its share of the texts. A row of weights
-    moves by its gradient over the times its feature occurred, a Newton step
-    that takes each weight alone.
+
+def received(contexts: np.ndarray, replies: pd.DataFrame) -> Weights:
+    """The weights that all shards sent for a chunk's contexts."""
+    replies = replies.sort_values("shard")
+    parts = [np.concatenate([unpack(x, t) for x in replies[c]]) for c, t in (("sizes", np.uint8), ("classes", np.uint8), ("weights", np.float32))]
+    return Weights(contexts, *parts)
+
+
+def chunk_contexts(texts: pd.DataFrame) -> np.ndarray:
+    found = [np.unique(np.concatenate(contexts_of(tokens, starts))) for _, tokens, _, starts in small_runs(texts["text"].tolist())]
+    return np.unique(np.concatenate(found))
+
+
+def train(texts: DataFrame, shards: int, vocabulary: Vocabulary, bias: np.ndarray) -> DataFrame:
+    """The weights for each chunk's contexts, from rows with `chunk`, `learn` and `text`: see `received`.
+
+    Every round compares how often a class followed a context with how often the
+    model expects it to, and moves the weight by a third of the logarithm of their
+    ratio, as three contexts act on each token (generalized iterative scaling).
     """
-    weights = np.zeros((FEATURES, CLASSES), np.float32)
-    share = np.exp(bias)
-
-    for turn in range(ROUNDS):
-
-        def gradients(batches: Iterator[pd.DataFrame], weights: np.ndarray = weights) -> Iterator[pd.DataFrame]:
-            total = np.zeros((FEATURES, CLASSES + 1), np.float64)
-            for batch in batches:
-                for _, tokens, shared, starts in small_runs(batch["text"].tolist()):
-                    _, classes = vocabulary.look_up(tokens, shared)
-                    rows = feature_rows(tokens, starts)
-                    found, sums = class_odds(rows, weights, bias)
-                    found /= -sums[:, None]
-                    found[np.arange(len(tokens)), classes] += 1
-                    for r in rows:
-                        order = np.argsort(r, kind="stable")
-                        begins = np.flatnonzero(np.r_[True, r[order][1:] != r[order][:-1]])
-                        kinds = r[order][begins]
-                        total[kinds, :CLASSES] += np.add.reduceat(found[order], begins, axis=0)
-                        total[kinds, CLASSES] += np.diff(np.r_[begins, len(r)])
-            used = np.flatnonzero(total[:, CLASSES])
-            if len(used):
-                yield pd.DataFrame({"feature": used, "sums": list(total[used])})
-
-        part = texts.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == turn).select("text")
-        columns = [F.sum(F.get("sums", F.lit(k))).alias(f"s{k}") for k in range(CLASSES + 1)]
-        summed = part.mapInPandas(gradients, "feature int, sums array<double>").groupBy("feature").agg(*columns).toPandas()
-        if len(summed):
-            sums = summed[[f"s{k}" for k in range(CLASSES + 1)]].to_numpy()
-            times = sums[:, CLASSES:]
-            step = sums[:, :CLASSES] / (times * share + 10) / len(ORDERS)
-            weights = weights.copy()
-            weights[summed["feature"].to_numpy()] += np.clip(step, -3, 3).astype(np.float32)
-    return weights
+    share = np.exp(bias) / np.exp(bias).sum()
+
+    def count(chunk: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        """For each shard, the chunk's contexts and how often which class follows them where the model learns."""
+        contexts = chunk_contexts(rows)
+        keys = [np.zeros(0, np.int64)]
+        for _, tokens, shared, starts in small_runs(rows["text"][rows["learn"]].tolist()):
+            classes = vocabulary.look_up(tokens, shared)[1]
+            keys += [np.searchsorted(contexts, h) * CLASSES + classes for h in contexts_of(tokens, starts)]
+        keys, times = np.unique(np.concatenate(keys), return_counts=True)
+        bounds = shard_bounds(contexts, shards)
+        cuts = np.searchsorted(keys, bounds * CLASSES)
+        parts = [(slice(*bounds[k : k + 2]), slice(*cuts[k : k + 2]), bounds[k]) for k in range(shards)]
+        return pd.DataFrame(
+            {
+                "chunk": chunk[0],
+                "shard": range(shards),
+                "contexts": [pack_sorted(contexts[c]) for c, _, _ in parts],
+                "keys": [pack_sorted(keys[e] - b * CLASSES) for _, e, b in parts],
+                "times": [pack(times[e]) for _, e, _ in parts],
+            }
+        )
+
+    def weigh(rows: pd.DataFrame, sums: pd.DataFrame | None = None) -> pd.DataFrame:
+        """A shard's weights after the first round and those that `sums` has, for each chunk those of its contexts."""
+        asked = [unpack_sorted(x, np.uint64) for x in rows["contexts"]]
+        contexts = np.unique(np.concatenate(asked))
+        at = [np.searchsorted(contexts, x) for x in asked]
+        keys = [unpack_sorted(k, np.int64) for k in rows["keys"]]
+        keys = np.concatenate([a[k // CLASSES] * CLASSES + k % CLASSES for a, k in zip(at, keys)])
+        keys, where = np.unique(keys, return_inverse=True)
+        times = np.bincount(where, np.concatenate([unpack(x, np.int64) for x in rows["times"]]), len(keys))
+        owner, classes = keys // CLASSES, (keys % CLASSES).astype(np.uint8)
+        sizes = np.bincount(owner, minlength=len(contexts))
+        expected = np.bincount(owner, times, len(contexts))[owner] * share[classes]
+        values = np.log((times + 1) / (expected + 1)) / len(ORDERS)
+        all_of = Weights(contexts, sizes, classes, values)
+        entries = [all_of.places(x)[1] for x in asked]
+        of_chunk = dict(zip(rows["chunk"], entries))
+        for _, turn in [] if sums is None else sums.groupby("turn"):
+            expected = np.zeros(len(keys))
+            for chunk, own in zip(turn["chunk"], turn["sums"]):
+                expected[of_chunk[chunk]] += unpack(own, np.float32)
+            values += np.log((times + 1) / (expected + 1)) / len(ORDERS)
+        return pd.DataFrame(
+            {
+                "chunk": rows["chunk"],
+                "shard": rows["shard"],
+                "sizes": [pack(sizes[a].astype(np.uint8)) for a in at],
+                "classes": [pack(classes[e]) for e in entries],
+                "weights": [pack(rounded(values[e])) for e in entries],
+            }
+        )
+
+    def expect(chunk: tuple, rows: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
+        """For each shard, how often the model expects each class after the chunk's contexts."""
+        weights = received(chunk_contexts(rows), replies)
+        total = np.zeros(len(weights.values))
+        for _, tokens, _, starts in small_runs(rows["text"][rows["learn"]].tolist()):
+            places = [weights.places(h) for h in contexts_of(tokens, starts)]
+            odds, sums = class_odds(places, len(tokens), weights, bias)
+            odds /= sums[:, None]
+            for token, entry in places:
+                np.add.at(total, entry, odds.reshape(-1)[token * CLASSES + weights.classes[entry]])
+        ends = np.r_[weights.begins, len(total)][shard_bounds(weights.contexts, shards)]
+        sums = [pack(rounded(total[a:b])) for a, b in zip(ends[:-1], ends[1:])]
+        return pd.DataFrame({"chunk": chunk[0], "shard": range(shards), "sums": sums})
+
+    def expect_in(turn: int) -> Callable[[tuple, pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+        return lambda chunk, rows, replies: expect(chunk, rows, replies).assign(turn=turn)
+
+    # each round reads the same shuffled texts and counts, so Spark writes them once
+    counted = texts.groupBy("chunk").applyInPandas(count, "chunk long, shard long, contexts binary, keys binary, times binary")
+    reply = "chunk long, shard long, sizes binary, classes binary, weights binary"
+    replies, sums = counted.groupBy("shard").applyInPandas(lambda rows: weigh(rows), reply), None
+    for turn in range(1, ROUNDS):
+        new = texts.groupBy("chunk").cogroup(replies.groupBy("chunk")).applyInPandas(expect_in(turn), "chunk long, shard long, sums binary, turn int")
+        sums = new if sums is None else sums.unionByName(new)
+        replies = counted.groupBy("shard").cogroup(sums.groupBy("shard")).applyInPandas(lambda rows, sums: weigh(rows, sums), reply)
+    return replies
 
 
 def score_texts(docs: DataFrame, learn: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -179,15 +292,21 @@ def score_texts(docs: DataFrame, learn: str, doc_id: str = "doc_id", text: str =
         mass[rank] = times + 0.5
     mass[min(len(top), OWN) : OWN] = 1e-9
     bias = np.log(mass / mass.sum()).astype(np.float32)
-    weights = train(own.where("learn"), vocabulary, bias)
+    size = own.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+    shards = size // CHUNK + 1
+    once = own.select("id", F.xxhash64("text").alias("hash"), "text", "learn")
+    chunks = once.withColumns({"chunk": F.pmod(F.xxhash64("id", "hash"), F.lit(shards)), "learn": F.coalesce("learn", F.lit(False))})
+    replies = train(chunks, shards, vocabulary, bias)
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(batch: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
         """A row for each text, and one for each of its words that isn't frequent."""
-        for batch in batches:
+        weights = received(chunk_contexts(batch), replies)
+
+        def parts() -> Iterator[pd.DataFrame]:
             ids, hashes = batch["id"].to_numpy(), batch["hash"].to_numpy()
             for first, tokens, shared, starts in small_runs(batch["text"].tolist()):
                 times, classes = vocabulary.look_up(tokens, shared)
-                odds, sums = class_odds(feature_rows(tokens, starts), weights, bias)
+                odds, sums = class_odds([weights.places(h) for h in contexts_of(tokens, starts)], len(tokens), weights, bias)
                 logs = np.log(odds[np.arange(len(tokens)), classes]) - np.log(sums)
                 frequent = times >= 0
                 words = np.where(frequent, np.log10(np.maximum(times, 0) + 0.5), 0)
@@ -209,9 +328,10 @@ def score_texts(docs: DataFrame, learn: str, doc_id: str = "doc_id", text: str =
                 at = rare["text"].to_numpy(int)
                 yield pd.DataFrame({"id": ids[at], "hash": hashes[at], "word": rare["word"], "times": rare["times"], "known": 0, "words": 0.0, "classes": 0.0})
 
-    once = own.select("id", F.xxhash64("text").alias("hash"), "text", "learn")
+        return pd.concat(parts(), ignore_index=True)
+
     id_type = own.schema["id"].dataType.simpleString()
-    parts = once.select("id", "hash", "text").mapInPandas(
+    parts = chunks.groupBy("chunk").cogroup(replies.groupBy("chunk")).applyInPandas(
         score, f"id {id_type}, hash long, word long, times long, known long, words double, classes double"
     )
     seen = counts.select("word", F.col("times").alias("count"))

@@ -49,13 +49,30 @@ def test_same_as_plain_counts_and_better(spark, monkeypatch):
 def test_classes_add_up_to_one():
     draw = np.random.default_rng(1)
     bias = np.log(np.full(lm_scoring.CLASSES, 1 / lm_scoring.CLASSES, np.float32))
-    weights = draw.normal(size=(lm_scoring.FEATURES, lm_scoring.CLASSES)).astype(np.float32)
     found, _, starts = lm_scoring.tokens_of([b"a b c", b"", b"d"])
     assert starts.tolist() == [0, 4, 5]
-    odds, sums = lm_scoring.class_odds(lm_scoring.feature_rows(found, starts), weights, bias)
+    hashes = lm_scoring.contexts_of(found, starts)
+    contexts = np.unique(np.concatenate(hashes))
+    classes = np.tile(np.arange(0, lm_scoring.CLASSES, 2), len(contexts))
+    weights = lm_scoring.Weights(contexts, np.full(len(contexts), 32), classes, draw.normal(size=len(classes)).astype(np.float32))
+    odds, sums = lm_scoring.class_odds([weights.places(h) for h in hashes], len(found), weights, bias)
     logs = np.log(odds / sums[:, None])
     assert np.allclose(np.exp(logs).sum(axis=1), 1, atol=1e-5)
 
 
+def test_rare_contexts_count_in_a_large_corpus(spark, monkeypatch):
+    """Made-up pairs of words: each first word always has the same second one, among thousands of others."""
+    monkeypatch.setattr(lm_scoring, "CHUNK", 100_000)
+    draw = random.Random(8)
+    ends = [f"end{c}" for c in "abcdefghijklmnop"]
+    pairs = [f"w{i} {draw.choice(ends)}" for i in range(20_000)]
+    rows = [(i, p, True) for i, p in enumerate(pairs * 4)] + [(-1 - i, p, False) for i, p in enumerate(pairs[:500])]
+    rows += [(-1001 - i, f"{p.split()[0]} {ends[(ends.index(p.split()[1]) + 5) % 16]}", False) for i, p in enumerate(pairs[:500])]
+    df = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
+    got = {r.doc_id: r.score - r.base_score for r in score_texts(df, learn="learn").where("NOT learn").collect()}
+    gain = sum(got[-1 - i] - got[-1001 - i] for i in range(500)) / 500
+    assert gain > 0.3
+
+
 def test_empty_table(spark):
     assert score_texts(spark.createDataFrame([], "doc_id long, text string, learn boolean"), learn="learn").count() == 0
