@@ -46,7 +46,7 @@ def node_of(own: np.ndarray) -> int:
 def count_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         sets = list(shingle_sets(batch["text"].tolist()))
-        yield pd.DataFrame({"id": batch["id"], "n": [len(s) for s in sets], "node": [node_of(s) for s in sets]})
+        yield pd.DataFrame({"id": batch["id"], "text_hash": batch["text_hash"], "n": [len(s) for s in sets], "node": [node_of(s) for s in sets]})
 
 
 def count_frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -163,8 +163,8 @@ def link_block(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
 
 
-def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
-    """`doc_id`, `n_shingles` and `component_id` for every row.
+def groups_by_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
+    """`doc_id`, `text_hash`, `n_shingles` and `component_id` for every row; rows may share an id.
 
     A text's set are its distinct runs of five words, A-Z taken as a-z; a
     shorter text is one run. Texts link if they share `percent` of both sets' union or more.
@@ -172,9 +172,9 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     without words have an empty set and no links: their component is their own id.
     Ids are whole numbers; rows with a null id take part, and a group of them only has none.
     """
-    own = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
+    own = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
     similarity = percent / 100
-    sized = own.mapInPandas(count_sets, "id long, n long, node long").checkpoint()
+    sized = own.mapInPandas(count_sets, "id long, text_hash long, n long, node long").checkpoint()
     often = (
         own.mapInPandas(count_frequent, "shingle long, times long")
         .groupBy("shingle")
@@ -213,7 +213,9 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     )
     parts = connected_components(candidates)
 
-    first = sized.where("n > 0").groupBy("node").agg(F.min("id").alias("id"))
+    # rows may share an id, so a text is fetched by its hash as well
+    smallest_id = F.min(F.when(F.col("id").isNotNull(), F.struct("id", "text_hash")))
+    first = sized.where("n > 0").groupBy("node").agg(smallest_id.alias("first")).select("node", "first.*")
     in_part = Window.partitionBy("root").orderBy("node")
     placed = parts.withColumn("block", F.floor((F.row_number().over(in_part) - 1) / BLOCK))
     blocks = placed.groupBy("root").agg((F.max("block") + 1).alias("blocks"))
@@ -221,7 +223,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     few = wanted.count()
     # small parts share a comparison
     bundles = max(1, few // BLOCK)
-    texts = own.join(F.broadcast(wanted) if few <= SMALL_ROWS else wanted, "id")
+    texts = own.join(F.broadcast(wanted) if few <= SMALL_ROWS else wanted, ["id", "text_hash"])
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     compared = (
         texts.select("node", "text", "root", "block", "blocks", other.alias("other"))
@@ -241,5 +243,13 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     smallest = nodes.groupBy("root").agg(F.min("id").alias("component"))
     nodes = nodes.join(smallest, "root").select("node", "component")
     return sized.join(nodes, "node", "left").select(
-        F.col("id").alias(doc_id), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("id")).alias("component_id")
+        F.col("id").alias(doc_id),
+        "text_hash",
+        F.col("n").alias("n_shingles"),
+        F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("id")).alias("component_id"),
     )
+
+
+def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
+    """`doc_id`, `n_shingles` and `component_id` for every row: see `groups_by_text`."""
+    return groups_by_text(docs, doc_id, text, percent).drop("text_hash")

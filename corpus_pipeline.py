@@ -25,10 +25,10 @@ def keep_identified(spark: SparkSession, docs: DataFrame, base: str) -> DataFram
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Of documents that are near duplicates, the one with the smallest id; rows that share an id stay together."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    copies = groups.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Of documents that are near duplicates, the one with the smallest id; rows that share id and text stay together."""
+    groups = near_duplicates.groups_by_text(docs)
+    copies = groups.where("component_id < doc_id").select(F.col("doc_id").alias("_id"), "text_hash").distinct()
+    return docs.join(copies, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("text_hash")), "left_anti")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -7,9 +7,11 @@ import re
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from checkpost.llm import near_duplicates
 from checkpost.llm.near_duplicates import near_duplicate_groups
+from corpus_pipeline import keep_one_of_each_group
 
 
 def shingles(text):
@@ -72,3 +74,14 @@ def test_batches_make_no_difference():
         return label
 
     assert groups(400) == groups(90) == groups(7)
+
+
+def test_rows_that_share_an_id(spark):
+    """Made-up texts: two of them have the same id, each with a near copy elsewhere."""
+    one, two, alone = (" ".join(f"{c}{i}" for i in range(100)) for c in "abc")
+    rows = [(5, one), (5, two), (7, one + " more"), (3, two + " more"), (7, alone)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_duplicates.groups_by_text(docs).join(docs.select("text", F.xxhash64("text").alias("text_hash")), "text_hash").collect()
+    assert {r.text: r.component_id for r in got} == {one: 5, one + " more": 5, two: 3, two + " more": 3, alone: 7}
+    kept = keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(tuple(r) for r in kept) == sorted([(5, one), (3, two + " more"), (7, alone)])
