@@ -14,6 +14,7 @@ from checkpost.llm import (
     near_duplicates,
     repeated_passages,
     sharding,
+    toxicity,
     url_rules,
 )
 from checkpost.llm.columns import literal_rows, read_table
@@ -131,3 +132,12 @@ def document_scores(spark: SparkSession, base: str) -> DataFrame:
 def document_passages(spark: SparkSession, base: str) -> DataFrame:
     """Every document without the passages of 50 bytes or more that earlier documents have: sizes and a digest."""
     return repeated_passages.remove_repeated(read_table(spark, base, "documents")).drop("kept")
+
+
+def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """How likely every document is toxic, learned from the labels of two thirds of the documents."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text", is_in_fold(3, 1).alias("held_out"))
+    labels = read_table(spark, base, "labels").where(~is_in_fold(3, 1))
+    machine = toxicity.train(docs, labels)
+    scored = docs.select("doc_id", "held_out", toxicity.score(F.col("text"), machine).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
