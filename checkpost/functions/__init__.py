@@ -11,6 +11,7 @@ from checkpost.functions.expressions import (
     is_marker_or_null,
     marker_to_null,
     mean,
+    normal_name,
     parse_stop_date,
     parse_stop_time,
     rate,
@@ -21,6 +22,6 @@ from checkpost.functions.expressions import (
 
 __all__ = [
     "age_group", "age_number", "day_period", "duration_minutes", "flag_is_readable",
-    "flag_is_true", "half_up_ratio", "is_marker_or_null", "marker_to_null", "mean",
+    "flag_is_true", "half_up_ratio", "is_marker_or_null", "marker_to_null", "mean", "normal_name",
     "parse_stop_date", "parse_stop_time", "rate", "round_half_up_int", "stop_hour", "top_k",
 ]

@@ -21,6 +21,11 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def normal_name(name: str, case: str = "lower") -> str:
+    """A column name without outer spaces, in one letter case ('lower', 'upper' or 'capitalize')."""
+    return {"lower": str.lower, "upper": str.upper, "capitalize": str.capitalize}[case](name.strip())
+
+
 def marker_to_null(c) -> Column:
     """NULL when the text is one of the null markers, the text otherwise."""
     c = _col(c)

@@ -11,11 +11,12 @@ from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
-from checkpost.operators import audit, cleaning, profiling, questions
+from checkpost.operators import audit, cleaning, profiling, questions, spellings
 from checkpost.plans import tables
 from checkpost.schema import RAW_FIELDS
 from checkpost.session import run_dir
 from checkpost.sources import ledger as ledger_store
+from checkpost.sources.raw import read_stops_csv
 
 
 def read_raw_stops(spark: SparkSession, base: str) -> DataFrame:
@@ -36,12 +37,25 @@ def clean_stops(spark: SparkSession, base: str) -> DataFrame:
     rather than storing an empty ledger.
     """
     cleaned = cleaning.clean_stops(tables.raw_stops(spark, base))
-    stored = write_ledger(cleaned, f"{run_dir(spark, 'clean_stops')}/ledger")
+    return store_new_ledger(cleaned, "clean_stops", base)
+
+
+def store_new_ledger(cleaned: DataFrame, job: str, source: str) -> DataFrame:
+    """Store cleaned rows as a ledger of its own; none at all fail the job."""
+    stored = write_ledger(cleaned, f"{run_dir(cleaned.sparkSession, job)}/ledger")
     if not stored.take(1):
-        raise ValueError(f"no stop rows to clean under {base}")
+        raise ValueError(f"no stop rows to clean under {source}")
     return stored
 
 
+def load_stops_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean a folder of delivered CSV files into a new ledger table and return it.
+
+    Columns are found by header name (see `sources.raw.read_stops_csv`).
+    """
+    return store_new_ledger(cleaning.clean_stops(read_stops_csv(spark, folder)), "load_stops_csv", folder)
+
+
 def raw_to_violation_rankings(spark: SparkSession, base: str) -> DataFrame:
     """Clean the delivered logs into a stored ledger, then rank violations on it."""
     return questions.violation_rankings(clean_stops(spark, base))
@@ -88,6 +102,19 @@ def retype_ledger_columns(spark: SparkSession, base: str,
     return spark.read.parquet(target)
 
 
+def unify_ledger_spellings(spark: SparkSession, base: str) -> DataFrame:
+    """Write a new ledger in which every label has the spelling that most rows give it.
+
+    The changes are stored first, so that each column's few can be sent to all tasks.
+    """
+    ledger = tables.ledger(spark, base)
+    columns = spellings.text_columns(ledger)
+    folder = run_dir(spark, "unify_ledger_spellings")
+    spellings.respellings(ledger, columns).write.partitionBy("column").parquet(f"{folder}/changes")
+    changes = spark.read.schema("spelling string, label string, column string").parquet(f"{folder}/changes")
+    return write_ledger(spellings.unify_spellings(ledger, changes, columns), f"{folder}/ledger")
+
+
 # ---- profiles of the delivered logs -----------------------------------------
 
 def raw_null_counts(spark: SparkSession, base: str) -> DataFrame:

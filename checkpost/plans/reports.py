@@ -11,7 +11,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from checkpost.operators import catalogue, metrics, profiling, questions, sketches
+from checkpost.operators import catalogue, comparisons, metrics, profiling, questions, sketches
 from checkpost.plans import tables
 from checkpost.session import run_dir
 
@@ -158,3 +158,20 @@ def run_sql_on_ledger(spark: SparkSession, base: str, sql: str = EXAMPLE_LEDGER_
 def describe_catalogue() -> str:
     """Names of the reports a user can pick, as JSON text."""
     return json.dumps({"simple": list(questions.SIMPLE_QUESTIONS), "advanced": list(questions.ADVANCED_QUESTIONS)})
+
+
+# ---- comparisons ------------------------------------------------------------
+
+def race_search_disparity(spark: SparkSession, base: str) -> DataFrame:
+    """Searches per race against those of comparable stops, and how often they find drugs."""
+    return comparisons.race_search_disparity(tables.ledger(spark, base))
+
+
+def repeat_stops_by_outcome(spark: SparkSession, base: str) -> DataFrame:
+    """Per outcome, the stops whose vehicle was stopped again within a year."""
+    return comparisons.repeat_stops_by_outcome(tables.ledger(spark, base))
+
+
+def backtest_cohort_predictions(spark: SparkSession, base: str) -> DataFrame:
+    """Accuracy of the cohort predictions on every past year, knowing only earlier ones."""
+    return comparisons.backtest_cohort_predictions(tables.ledger(spark, base))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +37,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/checkpost/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def job_dir(spark: SparkSession, job: str, base: str) -> str:
+    """The folder under the shared folder where a job keeps what it has done with the data folder `base`.
+
+    It is the same in every run, so a job can go on where its last run ended.
+    """
+    return f"{shared_dir(spark)}/checkpost/{job}-{sha256(base.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def local_session(cores: int = 8, app: str = "checkpost") -> SparkSession:
     """A local session with the settings the package expects (UTC, adaptive execution, no UI)."""
     return (

@@ -8,11 +8,15 @@ turned into real NULLs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import csv
+from functools import reduce
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from checkpost.functions import marker_to_null
-from checkpost.schema import BATCH_FIELDS, CSV_SCHEMA, RAW_FIELDS, RAW_SCHEMA
+from checkpost.functions import marker_to_null, normal_name
+from checkpost.schema import CSV_SCHEMA, RAW_FIELDS, RAW_SCHEMA
 
 
 def markers_to_null(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -34,31 +38,42 @@ def read_raw_stops(spark: SparkSession, path: str) -> DataFrame:
     return markers_to_null(conform_raw(spark.read.parquet(path)))
 
 
-def read_stops_csv(spark: SparkSession, path: str, batch_file_column: bool = True) -> DataFrame:
-    """Read delivered CSV files with a header, every field as text.
+def csv_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The CSV files under `path` by their header: normalised column names, and the files that have them in this order.
 
-    Each row keeps the file it came from and its line number, header being
-    line 1, so later steps can audit and de-duplicate deliveries. Lines are
-    numbered within each file from the row order Spark reads; a file is
-    never split because CSV rows may hold quoted line breaks.
+    The first line of every file is looked up in a scan of the files as plain
+    lines; only the headers that differ and the file names reach the caller.
     """
-    df = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .schema(CSV_SCHEMA)
-        .csv(path)
-    )
-    df = markers_to_null(df)
-    if not batch_file_column:
-        return df
-    meta = F.col("_metadata")
-    w = Window.partitionBy("batch_file").orderBy(F.monotonically_increasing_id())
-    df = df.select(
-        "*",
-        meta.getField("file_path").alias("batch_file"),
-        meta.getField("file_modification_time").alias("received_at"),
-    )
-    return df.withColumn("batch_line", (F.row_number().over(w) + 1).cast("bigint")).select(
-        *RAW_FIELDS, *BATCH_FIELDS
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"), "value").alias("first"),
     )
+    headers = lines.groupBy("file").agg(F.min("first").getField("value").alias("header")).groupBy("header").agg(F.collect_list("file").alias("files"))
+    found: dict[tuple[str, ...], list[str]] = {}
+    for row in headers.collect():
+        names = next(csv.reader([row["header"].removeprefix("\ufeff")]), [])
+        found.setdefault(tuple(normal_name(name) for name in names), []).extend(unquote(file) for file in row["files"])
+    return found
+
+
+def read_stops_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read delivered CSV files with a header, every field as text, null markers as NULL.
+
+    A field is found by its header name, whatever its place, letter case and outer
+    spaces; columns other than the fifteen fields are left out. Files with the same
+    column order are read together. A file that lacks one of the fields, or has one
+    twice, fails the read. Fields may hold quoted commas, quotes and line breaks, so
+    a file isn't split between tasks. Where a file's lines end in CR and LF, breaks
+    inside of fields become LF. Files without any line, or with a header
+    only, add nothing.
+    """
+    tables = [spark.createDataFrame([], CSV_SCHEMA)]
+    for names, files in csv_headers(spark, path).items():
+        wrong = [field for field in RAW_FIELDS if names.count(field) != 1]
+        if wrong:
+            raise ValueError(f"{min(files)}: missing or repeated columns {wrong}")
+        # other columns may share a name, so they are called by their place
+        columns = [name if name in RAW_FIELDS else f"other_{i}" for i, name in enumerate(names)]
+        reader = spark.read.options(header=True, multiLine=True, escape='"').schema(", ".join(f"`{c}` string" for c in columns))
+        tables.append(reader.csv(files).select(*RAW_FIELDS))
+    return markers_to_null(reduce(DataFrame.unionByName, tables))
