@@ -1,14 +1,16 @@
 """Scoring texts with a maximum-entropy language model.
 
 A word's probability has two factors: that of its class after the words before
-it, and that of the word within its class. The class comes from a softmax over
-weights of its contexts: the word before, the two words before, and the word
-before the last one (a skip). Every context seen in training has weights of its
-own, one for each class that followed it. Within a class, and for the plain
-model to compare with, words have their smoothed counts over all training texts.
+it, and that of the word within its class. The class comes from a softmax over the
+weights of its contexts: the word before, the word before that (a skip), and the
+pair of both words' classes. Every word seen in training has weights of its own,
+one for each class that followed it at either distance. Within a class, and for
+the plain model to compare with, words have their smoothed counts over all
+training texts.
 
-The weights are dealt out by context, the texts in chunks. A chunk is sent the
-weights of its own contexts only, so no task holds all of them.
+Weights lie in rows by the hash of their context. The rows are dealt out in ranges
+of hashes, the texts in chunks. A chunk is sent the rows of its own contexts only,
+and returns what its texts add to their gradient, so no task holds all of them.
 
 Frequent words are known to every task. Counts of all others are joined to the
 texts that have them, so the model has no limit on its vocabulary.
@@ -30,16 +32,23 @@ from checkpost.llm.words import VALUES, mixed, steps, word_hashes
 #: Words whose counts every task holds.
 FREQUENT = 100_000
 #: Classes: the most frequent words have one each, others share one by their last byte.
-OWN, SHARED = 32, 32
+OWN, SHARED = 8, 24
 CLASSES = OWN + SHARED
-#: Rounds of training, each over all training texts.
-ROUNDS = 2
-#: Bytes of text in a chunk.
-CHUNK = 8_000_000
+#: A context's row has a weight for each class right after it, then one for each class a word further on.
+WIDTH = 2 * CLASSES
+#: Contexts that this many weights are known of are held with all of them, others with those alone.
+FULL = 12
+#: Gradient steps, each over all training texts, and their size.
+ROUNDS, RATE = 1, 1.0
+#: Bytes of text in a chunk, and words in a range of weights.
+CHUNK, RANGE = 12_000_000, 400_000
+#: Words that are scored at once, so that their odds stay in the processor's cache.
+BLOCK = 8_192
 END = np.uint64(0x1D8AF0E63C5B9247)
 #: The bits of a context's hash that are kept: 48, so that differences between sorted ones pack into four bytes.
 CONTEXT = np.uint64(0xFFFFFFFFFFFF0000)
-ORDERS = ((1,), (1, 2), (2,))
+#: The contexts made of two words' classes, where CLASSES stands for what is before a text.
+PAIRS = mixed(np.arange((CLASSES + 1) ** 2, dtype=np.uint64) + np.uint64(1)) & CONTEXT
 
 
 def tokens_of(run: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -53,17 +62,24 @@ def tokens_of(run: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.insert(words, at, END), OWN + np.insert(last.astype(np.int64) % SHARED, at, 0), bounds[:-1] + np.arange(len(run))
 
 
-def contexts_of(tokens: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
-    """For each kind of context, its hash at each token; contexts begin with the text."""
+def contexts_in(runs: list[np.ndarray]) -> np.ndarray:
+    """All contexts that texts with these tokens can have."""
+    return np.unique(np.concatenate([PAIRS, np.zeros(1, np.uint64), *(np.unique(tokens & CONTEXT) for tokens in runs)]))
+
+
+def places_of(contexts: np.ndarray, tokens: np.ndarray, classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Where in `contexts` each token has the word before it, the one before that, and the pair of their classes."""
     place = np.arange(len(tokens)) - np.repeat(starts, np.diff(np.r_[starts, len(tokens)]))
-    back = {k: np.where(place >= k, np.r_[np.zeros(k, np.uint64), tokens[:-k]][: len(tokens)], np.uint64(0)) for k in (1, 2)}
-    found = []
-    for number, order in enumerate(ORDERS, 1):
-        h = np.full(len(tokens), number, np.uint64)
-        for k in order:
-            h = mixed(h * np.uint64(31) + back[k])
-        found.append(h & CONTEXT)
-    return found
+
+    def back(values: np.ndarray, steps: int, none: int) -> np.ndarray:
+        moved = np.full_like(values, none)
+        moved[steps:] = values[:-steps]
+        moved[place < steps] = none
+        return moved
+
+    known = np.searchsorted(contexts, tokens & CONTEXT)
+    pairs = back(classes, 1, CLASSES) * (CLASSES + 1) + back(classes, 2, CLASSES)
+    return np.stack([back(known, 1, 0), back(known, 2, 0), np.searchsorted(contexts, PAIRS)[pairs]])
 
 
 class Vocabulary:
@@ -85,34 +101,78 @@ class Vocabulary:
         return np.where(known, self.counts[at], -1), np.where(classes >= 0, classes, shared)
 
 
+#: The half of its row that each of the three contexts uses.
+HALVES = (0, 1, 0)
+
+
 @dataclass
 class Weights:
-    """Of sorted contexts, the classes that followed each in training and their weights, one context after the other."""
+    """Of sorted contexts, the known columns of each one's row and their weights, one context after the other."""
 
     contexts: np.ndarray
     sizes: np.ndarray
-    classes: np.ndarray
+    columns: np.ndarray
     values: np.ndarray
 
     def __post_init__(self):
         self.begins = np.cumsum(self.sizes, dtype=np.int64) - self.sizes
+        full = self.sizes >= FULL
+        # contexts without a full row share the last one, which stays zero
+        self.row = np.where(full, np.cumsum(full) - 1, full.sum())
+        self.few = ~full & (self.sizes > 0)
+        self.owner = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        self.in_full = full[self.owner]
+        self.rows = np.zeros((full.sum() + 1, 2, CLASSES), np.float32)
+        self.rows.reshape(-1, WIDTH)[self.row[self.owner[self.in_full]], self.columns[self.in_full]] = self.values[self.in_full]
+
+    def single(self, at: np.ndarray, half: int) -> tuple[np.ndarray, np.ndarray]:
+        """Weights outside of full rows that tokens with these contexts use: the token's number and the weight's."""
+        token = np.flatnonzero(self.few[at])
+        sizes = self.sizes[at[token]].astype(np.int64)
+        shift = self.begins[at[token]] - (np.cumsum(sizes) - sizes)
+        entry = np.repeat(shift, sizes) + np.arange(sizes.sum())
+        used = self.columns[entry] // CLASSES == half
+        return np.repeat(token, sizes)[used], entry[used]
+
+
+def class_odds(places: np.ndarray, weights: Weights, bias: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """Each class's probability at each token, and the weights outside of full rows that were used (see `Weights.single`)."""
+    odds = np.tile(bias, (places.shape[1], 1))
+    singles = [weights.single(at, half) for at, half in zip(places, HALVES)]
+    for at, half, (token, entry) in zip(places, HALVES, singles):
+        odds += weights.rows[weights.row[at], half]
+        odds[token, weights.columns[entry] % CLASSES] += weights.values[entry]
+    np.exp(odds, out=odds)
+    odds /= odds.sum(axis=1, keepdims=True)
+    return odds, singles
 
-    def places(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All weights of the context at each token: the token's number and the weight's."""
-        at = np.searchsorted(self.contexts, contexts)
-        sizes = self.sizes[at].astype(np.int64)
-        shift = self.begins[at] - (np.cumsum(sizes) - sizes)
-        return np.repeat(np.arange(len(at)), sizes), np.repeat(shift, sizes) + np.arange(sizes.sum())
 
+def blocks(places: np.ndarray) -> Iterator[np.ndarray]:
+    for begin in range(0, places.shape[1], BLOCK):
+        yield places[:, begin : begin + BLOCK]
 
-def class_odds(places: list[tuple[np.ndarray, np.ndarray]], size: int, weights: Weights, bias: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """At each of `size` tokens, the odds of every class and their sum. Weights are a few units at most, so nothing overflows."""
-    odds = np.tile(bias, (size, 1))
-    flat = odds.reshape(-1)
-    for token, entry in places:
-        flat[token * CLASSES + weights.classes[entry]] += weights.values[entry]
-    np.exp(odds, out=odds)
-    return odds, odds.sum(axis=1)
+
+class Expected:
+    """Adds up how often the model expects each class after each context."""
+
+    def __init__(self, weights: Weights):
+        self.weights = weights
+        self.rows = np.zeros(weights.rows.shape)
+        self.singles = np.zeros(len(weights.values))
+
+    def add(self, places: np.ndarray, odds: np.ndarray, singles: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        for at, half, (token, entry) in zip(places, HALVES, singles):
+            row = self.weights.row[at]
+            order = np.argsort(row, kind="stable")
+            begins = np.flatnonzero(np.diff(row[order], prepend=-1))
+            self.rows[row[order[begins]], half] += np.add.reduceat(odds[order], begins, axis=0)
+            # adding is several times faster where both sides have the same type
+            np.add.at(self.singles, entry, odds[token, self.weights.columns[entry] % CLASSES].astype(float))
+
+    def total(self) -> np.ndarray:
+        own = self.weights
+        full = self.rows.reshape(-1, WIDTH)[own.row[own.owner], own.columns]
+        return np.where(own.in_full, full, self.singles)
 
 
 def small_runs(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -149,89 +209,84 @@ def shard_bounds(contexts: np.ndarray, shards: int) -> np.ndarray:
     return np.r_[np.searchsorted(contexts, edges), len(contexts)]
 
 
-def received(contexts: np.ndarray, replies: pd.DataFrame) -> Weights:
-    """The weights that all shards sent for a chunk's contexts."""
+def received(texts: pd.DataFrame, replies: pd.DataFrame) -> Weights:
+    """The weights that all shards sent for the contexts of a chunk's texts."""
     replies = replies.sort_values("shard")
-    parts = [np.concatenate([unpack(x, t) for x in replies[c]]) for c, t in (("sizes", np.uint8), ("classes", np.uint8), ("weights", np.float32))]
-    return Weights(contexts, *parts)
-
-
-def chunk_contexts(texts: pd.DataFrame) -> np.ndarray:
-    found = [np.unique(np.concatenate(contexts_of(tokens, starts))) for _, tokens, _, starts in small_runs(texts["text"].tolist())]
-    return np.unique(np.concatenate(found))
+    parts = [np.concatenate([unpack(x, t) for x in replies[c]]) for c, t in (("sizes", np.uint8), ("columns", np.uint8), ("weights", np.float32))]
+    return Weights(contexts_in([tokens for _, tokens, _, _ in small_runs(texts["text"].tolist())]), *parts)
 
 
 def train(texts: DataFrame, shards: int, vocabulary: Vocabulary, bias: np.ndarray) -> DataFrame:
     """The weights for each chunk's contexts, from rows with `chunk`, `learn` and `text`: see `received`.
 
-    Every round compares how often a class followed a context with how often the
-    model expects it to, and moves the weight by a third of the logarithm of their
-    ratio, as three contexts act on each token (generalized iterative scaling).
+    Weights start from how often a class followed a context, against how often it
+    does overall. Every round then sums the gradient over all training texts, which
+    is how much more often a class followed a context than the model expects, and
+    moves each weight along it, the less the more often its context occurs.
     """
-    share = np.exp(bias) / np.exp(bias).sum()
+    share = np.tile(np.exp(bias) / np.exp(bias).sum(), 2)
 
     def count(chunk: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         """For each shard, the chunk's contexts and how often which class follows them where the model learns."""
-        contexts = chunk_contexts(rows)
+        contexts = contexts_in([tokens for _, tokens, _, _ in small_runs(rows["text"].tolist())])
         keys = [np.zeros(0, np.int64)]
         for _, tokens, shared, starts in small_runs(rows["text"][rows["learn"]].tolist()):
             classes = vocabulary.look_up(tokens, shared)[1]
-            keys += [np.searchsorted(contexts, h) * CLASSES + classes for h in contexts_of(tokens, starts)]
+            keys += [at * WIDTH + half * CLASSES + classes for at, half in zip(places_of(contexts, tokens, classes, starts), HALVES)]
         keys, times = np.unique(np.concatenate(keys), return_counts=True)
         bounds = shard_bounds(contexts, shards)
-        cuts = np.searchsorted(keys, bounds * CLASSES)
+        cuts = np.searchsorted(keys, bounds * WIDTH)
         parts = [(slice(*bounds[k : k + 2]), slice(*cuts[k : k + 2]), bounds[k]) for k in range(shards)]
         return pd.DataFrame(
             {
                 "chunk": chunk[0],
                 "shard": range(shards),
                 "contexts": [pack_sorted(contexts[c]) for c, _, _ in parts],
-                "keys": [pack_sorted(keys[e] - b * CLASSES) for _, e, b in parts],
-                "times": [pack(times[e]) for _, e, _ in parts],
+                "keys": [pack_sorted(keys[e] - b * WIDTH) for _, e, b in parts],
+                "times": [pack(times[e].astype(np.uint32)) for _, e, _ in parts],
             }
         )
 
     def weigh(rows: pd.DataFrame, sums: pd.DataFrame | None = None) -> pd.DataFrame:
-        """A shard's weights after the first round and those that `sums` has, for each chunk those of its contexts."""
+        """A shard's first weights, moved along the gradient that `sums` gives, for each chunk those of its contexts."""
         asked = [unpack_sorted(x, np.uint64) for x in rows["contexts"]]
         contexts = np.unique(np.concatenate(asked))
         at = [np.searchsorted(contexts, x) for x in asked]
         keys = [unpack_sorted(k, np.int64) for k in rows["keys"]]
-        keys = np.concatenate([a[k // CLASSES] * CLASSES + k % CLASSES for a, k in zip(at, keys)])
+        keys = np.concatenate([a[k // WIDTH] * WIDTH + k % WIDTH for a, k in zip(at, keys)])
         keys, where = np.unique(keys, return_inverse=True)
-        times = np.bincount(where, np.concatenate([unpack(x, np.int64) for x in rows["times"]]), len(keys))
-        owner, classes = keys // CLASSES, (keys % CLASSES).astype(np.uint8)
+        times = np.bincount(where, np.concatenate([unpack(x, np.uint32) for x in rows["times"]]), len(keys))
+        owner, columns = keys // WIDTH, (keys % WIDTH).astype(np.uint8)
         sizes = np.bincount(owner, minlength=len(contexts))
-        expected = np.bincount(owner, times, len(contexts))[owner] * share[classes]
-        values = np.log((times + 1) / (expected + 1)) / len(ORDERS)
-        all_of = Weights(contexts, sizes, classes, values)
-        entries = [all_of.places(x)[1] for x in asked]
+        expected = np.bincount(keys // CLASSES, times, 2 * len(contexts))[keys // CLASSES] * share[columns]
+        values = np.log((times + 1) / (expected + 1)) / len(HALVES)
+        all_of = Weights(contexts, sizes, columns, values)
+        entries = [np.repeat(all_of.begins[a] - (np.cumsum(sizes[a]) - sizes[a]), sizes[a]) + np.arange(sizes[a].sum()) for a in at]
         of_chunk = dict(zip(rows["chunk"], entries))
         for _, turn in [] if sums is None else sums.groupby("turn"):
             expected = np.zeros(len(keys))
             for chunk, own in zip(turn["chunk"], turn["sums"]):
                 expected[of_chunk[chunk]] += unpack(own, np.float32)
-            values += np.log((times + 1) / (expected + 1)) / len(ORDERS)
+            values += RATE * (times - expected) / (np.maximum(times, expected) + 1)
         return pd.DataFrame(
             {
                 "chunk": rows["chunk"],
                 "shard": rows["shard"],
                 "sizes": [pack(sizes[a].astype(np.uint8)) for a in at],
-                "classes": [pack(classes[e]) for e in entries],
+                "columns": [pack(columns[e]) for e in entries],
                 "weights": [pack(rounded(values[e])) for e in entries],
             }
         )
 
     def expect(chunk: tuple, rows: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
         """For each shard, how often the model expects each class after the chunk's contexts."""
-        weights = received(chunk_contexts(rows), replies)
-        total = np.zeros(len(weights.values))
-        for _, tokens, _, starts in small_runs(rows["text"][rows["learn"]].tolist()):
-            places = [weights.places(h) for h in contexts_of(tokens, starts)]
-            odds, sums = class_odds(places, len(tokens), weights, bias)
-            odds /= sums[:, None]
-            for token, entry in places:
-                np.add.at(total, entry, odds.reshape(-1)[token * CLASSES + weights.classes[entry]])
+        weights = received(rows, replies)
+        expected = Expected(weights)
+        for _, tokens, shared, starts in small_runs(rows["text"][rows["learn"]].tolist()):
+            classes = vocabulary.look_up(tokens, shared)[1]
+            for places in blocks(places_of(weights.contexts, tokens, classes, starts)):
+                expected.add(places, *class_odds(places, weights, bias))
+        total = expected.total()
         ends = np.r_[weights.begins, len(total)][shard_bounds(weights.contexts, shards)]
         sums = [pack(rounded(total[a:b])) for a, b in zip(ends[:-1], ends[1:])]
         return pd.DataFrame({"chunk": chunk[0], "shard": range(shards), "sums": sums})
@@ -241,9 +296,9 @@ def train(texts: DataFrame, shards: int, vocabulary: Vocabulary, bias: np.ndarra
 
     # each round reads the same shuffled texts and counts, so Spark writes them once
     counted = texts.groupBy("chunk").applyInPandas(count, "chunk long, shard long, contexts binary, keys binary, times binary")
-    reply = "chunk long, shard long, sizes binary, classes binary, weights binary"
+    reply = "chunk long, shard long, sizes binary, columns binary, weights binary"
     replies, sums = counted.groupBy("shard").applyInPandas(lambda rows: weigh(rows), reply), None
-    for turn in range(1, ROUNDS):
+    for turn in range(ROUNDS):
         new = texts.groupBy("chunk").cogroup(replies.groupBy("chunk")).applyInPandas(expect_in(turn), "chunk long, shard long, sums binary, turn int")
         sums = new if sums is None else sums.unionByName(new)
         replies = counted.groupBy("shard").cogroup(sums.groupBy("shard")).applyInPandas(lambda rows, sums: weigh(rows, sums), reply)
@@ -278,7 +333,8 @@ def score_texts(docs: DataFrame, learn: str, doc_id: str = "doc_id", text: str =
         .agg(F.sum("times").alias("times"))
         .checkpoint()
     )
-    top = counts.orderBy(F.desc("times"), "word").limit(FREQUENT).toPandas()
+    # the checkpoint lets a task merge the partitions, not the driver
+    top = counts.orderBy(F.desc("times"), "word").limit(FREQUENT).checkpoint().toPandas().sort_values(["times", "word"], ascending=[False, True])
     vocabulary = Vocabulary(top["word"].to_numpy(np.int64).view(np.uint64), top["times"].to_numpy(np.int64))
     by_class = counts.groupBy("shared").agg(F.sum("times").alias("times"), F.count("*").alias("words")).toPandas()
     total, kinds = int(by_class["times"].sum()), int(by_class["words"].sum())
@@ -293,21 +349,24 @@ def score_texts(docs: DataFrame, learn: str, doc_id: str = "doc_id", text: str =
     mass[min(len(top), OWN) : OWN] = 1e-9
     bias = np.log(mass / mass.sum()).astype(np.float32)
     size = own.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    shards = size // CHUNK + 1
+    chunks, shards = size // CHUNK + 1, kinds // RANGE + 1
     once = own.select("id", F.xxhash64("text").alias("hash"), "text", "learn")
-    chunks = once.withColumns({"chunk": F.pmod(F.xxhash64("id", "hash"), F.lit(shards)), "learn": F.coalesce("learn", F.lit(False))})
-    replies = train(chunks, shards, vocabulary, bias)
+    texts = once.withColumns({"chunk": F.pmod(F.xxhash64("id", "hash"), F.lit(chunks)), "learn": F.coalesce("learn", F.lit(False))})
+    replies = train(texts, shards, vocabulary, bias)
 
     def score(batch: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
         """A row for each text, and one for each of its words that isn't frequent."""
-        weights = received(chunk_contexts(batch), replies)
+        weights = received(batch, replies)
 
         def parts() -> Iterator[pd.DataFrame]:
             ids, hashes = batch["id"].to_numpy(), batch["hash"].to_numpy()
             for first, tokens, shared, starts in small_runs(batch["text"].tolist()):
                 times, classes = vocabulary.look_up(tokens, shared)
-                odds, sums = class_odds([weights.places(h) for h in contexts_of(tokens, starts)], len(tokens), weights, bias)
-                logs = np.log(odds[np.arange(len(tokens)), classes]) - np.log(sums)
+                own, begin = np.empty(len(tokens)), 0
+                for places in blocks(places_of(weights.contexts, tokens, classes, starts)):
+                    end = begin + places.shape[1]
+                    own[begin:end] = class_odds(places, weights, bias)[0][np.arange(end - begin), classes[begin:end]]
+                    begin = end
                 frequent = times >= 0
                 words = np.where(frequent, np.log10(np.maximum(times, 0) + 0.5), 0)
                 sizes = np.diff(np.r_[starts, len(tokens)])
@@ -320,7 +379,7 @@ def score_texts(docs: DataFrame, learn: str, doc_id: str = "doc_id", text: str =
                         "times": sizes,
                         "known": np.add.reduceat(frequent.astype(np.int64), starts),
                         "words": np.add.reduceat(words, starts),
-                        "classes": np.add.reduceat(logs / np.log(10) - np.log10(mass[classes]), starts),
+                        "classes": np.add.reduceat(np.log10(own) - np.log10(mass[classes]), starts),
                     }
                 )
                 text_of = np.repeat(np.arange(first, first + len(starts)), sizes)[~frequent]
@@ -331,7 +390,7 @@ def score_texts(docs: DataFrame, learn: str, doc_id: str = "doc_id", text: str =
         return pd.concat(parts(), ignore_index=True)
 
     id_type = own.schema["id"].dataType.simpleString()
-    parts = chunks.groupBy("chunk").cogroup(replies.groupBy("chunk")).applyInPandas(
+    parts = texts.groupBy("chunk").cogroup(replies.groupBy("chunk")).applyInPandas(
         score, f"id {id_type}, hash long, word long, times long, known long, words double, classes double"
     )
     seen = counts.select("word", F.col("times").alias("count"))

@@ -46,18 +46,39 @@ def test_same_as_plain_counts_and_better(spark, monkeypatch):
     assert held[1] > held[0] * 0.95
 
 
-def test_classes_add_up_to_one():
+def made_weights(draw, contexts: np.ndarray) -> lm_scoring.Weights:
+    """Random weights for a random part of each context's row, few or many."""
+    known = draw.random((len(contexts), lm_scoring.WIDTH)) < draw.choice([0.02, 0.5], len(contexts))[:, None]
+    columns = np.nonzero(known)[1].astype(np.uint8)
+    return lm_scoring.Weights(contexts, known.sum(axis=1), columns, draw.normal(size=len(columns)).astype(np.float32))
+
+
+def test_odds_and_gradient_equal_plain_sums():
     draw = np.random.default_rng(1)
-    bias = np.log(np.full(lm_scoring.CLASSES, 1 / lm_scoring.CLASSES, np.float32))
-    found, _, starts = lm_scoring.tokens_of([b"a b c", b"", b"d"])
-    assert starts.tolist() == [0, 4, 5]
-    hashes = lm_scoring.contexts_of(found, starts)
-    contexts = np.unique(np.concatenate(hashes))
-    classes = np.tile(np.arange(0, lm_scoring.CLASSES, 2), len(contexts))
-    weights = lm_scoring.Weights(contexts, np.full(len(contexts), 32), classes, draw.normal(size=len(classes)).astype(np.float32))
-    odds, sums = lm_scoring.class_odds([weights.places(h) for h in hashes], len(found), weights, bias)
-    logs = np.log(odds / sums[:, None])
-    assert np.allclose(np.exp(logs).sum(axis=1), 1, atol=1e-5)
+    found, shared, starts = lm_scoring.tokens_of([b"a b c a b", b"", b"d a"])
+    assert starts.tolist() == [0, 6, 7]
+    contexts = lm_scoring.contexts_in([found])
+    weights = made_weights(draw, contexts)
+    places = lm_scoring.places_of(contexts, found, shared, starts)
+    bias = draw.normal(size=lm_scoring.CLASSES).astype(np.float32)
+    odds, singles = lm_scoring.class_odds(places, weights, bias)
+
+    full = np.zeros((len(contexts), 2, lm_scoring.CLASSES))
+    full.reshape(len(contexts), -1)[weights.owner, weights.columns] = weights.values
+    none = lm_scoring.CLASSES
+    expected = np.zeros_like(full)
+    for i, text in enumerate(np.repeat([0, 1, 2], [6, 1, 3])):
+        before = [i - k if i - k >= starts[text] else None for k in (1, 2)]
+        words = [np.uint64(0) if k is None else found[k] & lm_scoring.CONTEXT for k in before]
+        pair = lm_scoring.PAIRS[(none if before[0] is None else shared[before[0]]) * (none + 1) + (none if before[1] is None else shared[before[1]])]
+        rows = [(np.flatnonzero(contexts == c)[0], half) for c, half in ((words[0], 0), (words[1], 1), (pair, 0))]
+        plain = np.exp(bias + sum(full[r] for r in rows))
+        assert np.allclose(odds[i], plain / plain.sum(), atol=1e-5)
+        for r in rows:
+            expected[r] += odds[i]
+    sums = lm_scoring.Expected(weights)
+    sums.add(places, odds, singles)
+    assert np.allclose(sums.total(), expected.reshape(len(contexts), -1)[weights.owner, weights.columns], atol=1e-5)
 
 
 def test_rare_contexts_count_in_a_large_corpus(spark, monkeypatch):
