@@ -2,9 +2,9 @@
 
 A word's probability has two factors: that of its class after the words before
 it, and that of the word within its class. The class comes from a softmax over the
-weights of its contexts: the word before, the word before that (a skip), and the
-pair of both words' classes. Every word seen in training has weights of its own,
-one for each class that followed it at either distance. Within a class, and for
+weights of its contexts: the word before, the classes of the two words before, and
+those of the two words that a skip over the last one leaves. Every word seen in
+training has weights of its own, one for each class that followed it. Within a class, and for
 the plain model to compare with, words have their smoothed counts over all
 training texts.
 
@@ -32,16 +32,16 @@ from checkpost.llm.words import VALUES, mixed, steps, word_hashes
 #: Words whose counts every task holds.
 FREQUENT = 100_000
 #: Classes: the most frequent words have one each, others share one by their last byte.
-OWN, SHARED = 8, 24
+OWN, SHARED = 8, 40
 CLASSES = OWN + SHARED
-#: A context's row has a weight for each class right after it, then one for each class a word further on.
+#: A context's row has a weight for each class right after it, then one for each class after a skipped word.
 WIDTH = 2 * CLASSES
 #: Contexts that this many weights are known of are held with all of them, others with those alone.
 FULL = 12
 #: Gradient steps, each over all training texts, and their size.
 ROUNDS, RATE = 1, 1.0
-#: Bytes of text in a chunk, and words in a range of weights.
-CHUNK, RANGE = 12_000_000, 400_000
+#: Bytes of text in a chunk, and chunks for each range of weights.
+CHUNK, RANGE = 12_000_000, 3
 #: Words that are scored at once, so that their odds stay in the processor's cache.
 BLOCK = 8_192
 END = np.uint64(0x1D8AF0E63C5B9247)
@@ -68,7 +68,7 @@ def contexts_in(runs: list[np.ndarray]) -> np.ndarray:
 
 
 def places_of(contexts: np.ndarray, tokens: np.ndarray, classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Where in `contexts` each token has the word before it, the one before that, and the pair of their classes."""
+    """Where in `contexts` each token has the word before it, the last two classes, and the two before a skipped word."""
     place = np.arange(len(tokens)) - np.repeat(starts, np.diff(np.r_[starts, len(tokens)]))
 
     def back(values: np.ndarray, steps: int, none: int) -> np.ndarray:
@@ -78,8 +78,9 @@ def places_of(contexts: np.ndarray, tokens: np.ndarray, classes: np.ndarray, sta
         return moved
 
     known = np.searchsorted(contexts, tokens & CONTEXT)
-    pairs = back(classes, 1, CLASSES) * (CLASSES + 1) + back(classes, 2, CLASSES)
-    return np.stack([back(known, 1, 0), back(known, 2, 0), np.searchsorted(contexts, PAIRS)[pairs]])
+    one, two, three = (back(classes, k, CLASSES) for k in (1, 2, 3))
+    pairs = np.searchsorted(contexts, PAIRS)
+    return np.stack([back(known, 1, 0), pairs[one * (CLASSES + 1) + two], pairs[two * (CLASSES + 1) + three]])
 
 
 class Vocabulary:
@@ -102,7 +103,7 @@ class Vocabulary:
 
 
 #: The half of its row that each of the three contexts uses.
-HALVES = (0, 1, 0)
+HALVES = (0, 0, 1)
 
 
 @dataclass
@@ -198,9 +199,19 @@ def unpack_sorted(packed: bytes, kind: type) -> np.ndarray:
     return np.cumsum(unpack(packed, kind), dtype=kind)
 
 
-def rounded(values: np.ndarray) -> np.ndarray:
-    """To eight binary digits, which pack into two bytes."""
-    return ((values.astype(np.float32).view(np.uint32) + np.uint32(0x8000)) & np.uint32(0xFFFF0000)).view(np.float32)
+def in_steps(weights: np.ndarray) -> np.ndarray:
+    """Weights as bytes, in steps of a sixteenth."""
+    return np.clip(np.rint(weights * 16), -127, 127).astype(np.int8)
+
+
+def pack_log(sums: np.ndarray) -> bytes:
+    """Sums of one byte each, right to about a twentieth; those under a hundredth are 0."""
+    return pack(np.clip(np.rint(np.log(np.maximum(sums, 1e-9) * 100) * 10), 0, 255).astype(np.uint8))
+
+
+def unpack_log(packed: bytes) -> np.ndarray:
+    steps = unpack(packed, np.uint8)
+    return np.where(steps > 0, np.exp(steps / 10) / 100, 0)
 
 
 def shard_bounds(contexts: np.ndarray, shards: int) -> np.ndarray:
@@ -212,8 +223,8 @@ def shard_bounds(contexts: np.ndarray, shards: int) -> np.ndarray:
 def received(texts: pd.DataFrame, replies: pd.DataFrame) -> Weights:
     """The weights that all shards sent for the contexts of a chunk's texts."""
     replies = replies.sort_values("shard")
-    parts = [np.concatenate([unpack(x, t) for x in replies[c]]) for c, t in (("sizes", np.uint8), ("columns", np.uint8), ("weights", np.float32))]
-    return Weights(contexts_in([tokens for _, tokens, _, _ in small_runs(texts["text"].tolist())]), *parts)
+    sizes, columns, steps = (np.concatenate([unpack(x, t) for x in replies[c]]) for c, t in (("sizes", np.uint8), ("columns", np.uint8), ("weights", np.int8)))
+    return Weights(contexts_in([tokens for _, tokens, _, _ in small_runs(texts["text"].tolist())]), sizes, columns, steps / np.float32(16))
 
 
 def train(texts: DataFrame, shards: int, vocabulary: Vocabulary, bias: np.ndarray) -> DataFrame:
@@ -260,23 +271,23 @@ def train(texts: DataFrame, shards: int, vocabulary: Vocabulary, bias: np.ndarra
         sizes = np.bincount(owner, minlength=len(contexts))
         expected = np.bincount(keys // CLASSES, times, 2 * len(contexts))[keys // CLASSES] * share[columns]
         values = np.log((times + 1) / (expected + 1)) / len(HALVES)
-        all_of = Weights(contexts, sizes, columns, values)
-        entries = [np.repeat(all_of.begins[a] - (np.cumsum(sizes[a]) - sizes[a]), sizes[a]) + np.arange(sizes[a].sum()) for a in at]
-        of_chunk = dict(zip(rows["chunk"], entries))
+        begins = np.cumsum(sizes) - sizes
+
+        def weights_of(contexts: np.ndarray) -> np.ndarray:
+            """Where these contexts' weights are. All chunks' places together would take much memory."""
+            own = sizes[contexts]
+            return np.repeat(begins[contexts] - (np.cumsum(own) - own), own) + np.arange(own.sum())
+
+        of_chunk = dict(zip(rows["chunk"], at))
         for _, turn in [] if sums is None else sums.groupby("turn"):
             expected = np.zeros(len(keys))
             for chunk, own in zip(turn["chunk"], turn["sums"]):
-                expected[of_chunk[chunk]] += unpack(own, np.float32)
+                expected[weights_of(of_chunk[chunk])] += unpack_log(own)
             values += RATE * (times - expected) / (np.maximum(times, expected) + 1)
-        return pd.DataFrame(
-            {
-                "chunk": rows["chunk"],
-                "shard": rows["shard"],
-                "sizes": [pack(sizes[a].astype(np.uint8)) for a in at],
-                "columns": [pack(columns[e]) for e in entries],
-                "weights": [pack(rounded(values[e])) for e in entries],
-            }
-        )
+        values = in_steps(values)
+        packed = [[pack(sizes[a].astype(np.uint8)), *(pack(v[weights_of(a)]) for v in (columns, values))] for a in at]
+        replies = pd.DataFrame(packed, columns=["sizes", "columns", "weights"])
+        return replies.assign(chunk=rows["chunk"].to_numpy(), shard=rows["shard"].to_numpy())[["chunk", "shard", "sizes", "columns", "weights"]]
 
     def expect(chunk: tuple, rows: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
         """For each shard, how often the model expects each class after the chunk's contexts."""
@@ -288,7 +299,7 @@ def train(texts: DataFrame, shards: int, vocabulary: Vocabulary, bias: np.ndarra
                 expected.add(places, *class_odds(places, weights, bias))
         total = expected.total()
         ends = np.r_[weights.begins, len(total)][shard_bounds(weights.contexts, shards)]
-        sums = [pack(rounded(total[a:b])) for a, b in zip(ends[:-1], ends[1:])]
+        sums = [pack_log(total[a:b]) for a, b in zip(ends[:-1], ends[1:])]
         return pd.DataFrame({"chunk": chunk[0], "shard": range(shards), "sums": sums})
 
     def expect_in(turn: int) -> Callable[[tuple, pd.DataFrame, pd.DataFrame], pd.DataFrame]:
@@ -349,7 +360,8 @@ def score_texts(docs: DataFrame, learn: str, doc_id: str = "doc_id", text: str =
     mass[min(len(top), OWN) : OWN] = 1e-9
     bias = np.log(mass / mass.sum()).astype(np.float32)
     size = own.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    chunks, shards = size // CHUNK + 1, kinds // RANGE + 1
+    chunks = size // CHUNK + 1
+    shards = chunks // RANGE + 1
     once = own.select("id", F.xxhash64("text").alias("hash"), "text", "learn")
     texts = once.withColumns({"chunk": F.pmod(F.xxhash64("id", "hash"), F.lit(chunks)), "learn": F.coalesce("learn", F.lit(False))})
     replies = train(texts, shards, vocabulary, bias)

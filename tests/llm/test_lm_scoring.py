@@ -68,10 +68,11 @@ def test_odds_and_gradient_equal_plain_sums():
     none = lm_scoring.CLASSES
     expected = np.zeros_like(full)
     for i, text in enumerate(np.repeat([0, 1, 2], [6, 1, 3])):
-        before = [i - k if i - k >= starts[text] else None for k in (1, 2)]
-        words = [np.uint64(0) if k is None else found[k] & lm_scoring.CONTEXT for k in before]
-        pair = lm_scoring.PAIRS[(none if before[0] is None else shared[before[0]]) * (none + 1) + (none if before[1] is None else shared[before[1]])]
-        rows = [(np.flatnonzero(contexts == c)[0], half) for c, half in ((words[0], 0), (words[1], 1), (pair, 0))]
+        word, *_ = before = [i - k if i - k >= starts[text] else None for k in (1, 2, 3)]
+        one, two, three = (none if k is None else shared[k] for k in before)
+        used = (np.uint64(0) if word is None else found[word] & lm_scoring.CONTEXT, 0), (lm_scoring.PAIRS[one * (none + 1) + two], 0)
+        used += ((lm_scoring.PAIRS[two * (none + 1) + three], 1),)
+        rows = [(np.flatnonzero(contexts == c)[0], half) for c, half in used]
         plain = np.exp(bias + sum(full[r] for r in rows))
         assert np.allclose(odds[i], plain / plain.sum(), atol=1e-5)
         for r in rows:
