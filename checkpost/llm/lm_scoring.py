@@ -62,9 +62,15 @@ def tokens_of(run: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.insert(words, at, END), OWN + np.insert(last.astype(np.int64) % SHARED, at, 0), bounds[:-1] + np.arange(len(run))
 
 
+def find(rising: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """`np.searchsorted` for values that repeat a lot: each is looked up once."""
+    codes, own = pd.factorize(values)
+    return np.searchsorted(rising, own)[codes]
+
+
 def contexts_in(runs: list[np.ndarray]) -> np.ndarray:
     """All contexts that texts with these tokens can have."""
-    return np.unique(np.concatenate([PAIRS, np.zeros(1, np.uint64), *(np.unique(tokens & CONTEXT) for tokens in runs)]))
+    return np.sort(pd.unique(np.concatenate([PAIRS, np.zeros(1, np.uint64), *(pd.unique(tokens & CONTEXT) for tokens in runs)])))
 
 
 def places_of(contexts: np.ndarray, tokens: np.ndarray, classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -77,7 +83,7 @@ def places_of(contexts: np.ndarray, tokens: np.ndarray, classes: np.ndarray, sta
         moved[place < steps] = none
         return moved
 
-    known = np.searchsorted(contexts, tokens & CONTEXT)
+    known = find(contexts, tokens & CONTEXT)
     one, two, three = (back(classes, k, CLASSES) for k in (1, 2, 3))
     pairs = np.searchsorted(contexts, PAIRS)
     return np.stack([back(known, 1, 0), pairs[one * (CLASSES + 1) + two], pairs[two * (CLASSES + 1) + three]])
@@ -96,7 +102,7 @@ class Vocabulary:
         """Count of each token (-1 if it isn't frequent) and its class."""
         if not len(self.words):
             return np.full(len(tokens), -1), shared
-        at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
+        at = np.minimum(find(self.words, tokens), len(self.words) - 1)
         known = self.words[at] == tokens
         classes = np.where(known, self.classes[at], -1)
         return np.where(known, self.counts[at], -1), np.where(classes >= 0, classes, shared)
@@ -119,7 +125,8 @@ class Weights:
         self.begins = np.cumsum(self.sizes, dtype=np.int64) - self.sizes
         full = self.sizes >= FULL
         # contexts without a full row share the last one, which stays zero
-        self.row = np.where(full, np.cumsum(full) - 1, full.sum())
+        # numbers of two bytes, where they are enough, sort several times faster
+        self.row = np.where(full, np.cumsum(full) - 1, full.sum()).astype(np.min_scalar_type(full.sum()))
         self.few = ~full & (self.sizes > 0)
         self.owner = np.repeat(np.arange(len(self.sizes)), self.sizes)
         self.in_full = full[self.owner]
@@ -165,8 +172,9 @@ class Expected:
         for at, half, (token, entry) in zip(places, HALVES, singles):
             row = self.weights.row[at]
             order = np.argsort(row, kind="stable")
-            begins = np.flatnonzero(np.diff(row[order], prepend=-1))
-            self.rows[row[order[begins]], half] += np.add.reduceat(odds[order], begins, axis=0)
+            row = row[order]
+            begins = np.flatnonzero(np.r_[True, row[1:] != row[:-1]])
+            self.rows[row[begins], half] += np.add.reduceat(odds[order], begins, axis=0)
             # adding is several times faster where both sides have the same type
             np.add.at(self.singles, entry, odds[token, self.weights.columns[entry] % CLASSES].astype(float))
 
