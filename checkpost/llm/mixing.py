@@ -44,13 +44,19 @@ def share_out(groups: DataFrame, parent: list[str]) -> DataFrame:
 
 def plan_sources(sources: DataFrame, levels: list[str], weights: Mapping[str, Mapping[str, float]], budget: float, epochs: int) -> DataFrame:
     """The `goal` in tokens of each source, from rows of the levels and `tokens`."""
+
+    def weight_of(name: str) -> Column:
+        known = [F.lit(x) for item in weights.get(name, {}).items() for x in item]
+        return F.coalesce(F.create_map(*known)[F.col(name)], F.lit(1.0)) if known else F.lit(1.0)
+
     goals = sources.groupBy().agg(F.lit(float(budget)).alias("goal"))
+    # what a group of weight 0 holds is no room of the groups above it
+    for name in levels:
+        sources = sources.where(weight_of(name) > 0)
     for depth, name in enumerate(levels):
         parent, path = levels[:depth], levels[: depth + 1]
-        known = [F.lit(x) for item in weights.get(name, {}).items() for x in item]
-        weight = F.coalesce(F.create_map(*known)[F.col(name)], F.lit(1.0)) if known else F.lit(1.0)
         groups = sources.groupBy(*path).agg((F.sum("tokens") * epochs).cast("double").alias("room")).where("room > 0")
-        groups = groups.withColumns({"weight": weight.cast("double"), "name": F.col(name)}).where("weight > 0")
+        groups = groups.withColumns({"weight": weight_of(name).cast("double"), "name": F.col(name)})
         above = goals.withColumnRenamed("goal", "budget")
         groups = groups.join(above, parent) if parent else groups.crossJoin(F.broadcast(above))  # one row
         goals = share_out(groups, parent).select(*path, "goal")

@@ -45,6 +45,8 @@ def test_sources_get_their_share(spark):
     for _, *path, size in rows:
         tokens[tuple(p or "unknown" for p in path)] += size or 0
     goals = {(): float(sum(tokens.values()))}
+    # groups of weight 0 are no room for the ones above them
+    tokens = {path: size for path, size in tokens.items() if all(WEIGHTS.get(c, {}).get(v, 1) > 0 for c, v in zip(("domain", "lang", "source"), path))}
     for depth, level in enumerate(["domain", "lang", "source"]):
         rooms = defaultdict(lambda: defaultdict(float))
         for path, size in tokens.items():
@@ -64,6 +66,13 @@ def test_sources_get_their_share(spark):
     assert {r.epoch for r in got} <= {1, 2}
 
 
+def test_what_is_left_out_goes_to_the_siblings(spark):
+    rows = [(i, "a", "no", 10) for i in range(90)] + [(100 + i, "a", "yes", 10) for i in range(5)] + [(200 + i, "b", "yes", 10) for i in range(95)]
+    df = spark.createDataFrame(rows, "doc_id long, domain string, lang string, size long")
+    got = mix(df, ["domain", "lang"], {"lang": {"no": 0.0}}, F.col("size"), key=["doc_id"])
+    assert {r[0]: r[1] for r in got.groupBy("domain").agg(F.sum("size")).collect()} == {"a": 100, "b": 1800}
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, source string, size long")
     assert mix(df, ["source"], {}, F.col("size"), key=["doc_id"]).count() == 0
