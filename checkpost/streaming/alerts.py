@@ -22,13 +22,14 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from checkpost.functions import flag_is_true, parse_stop_date, parse_stop_time
 from checkpost.sources.raw import markers_to_null
 
 WINDOW = 30 * 24 * 3600
 STATE = "stopped array<bigint>, received array<bigint>"
-CHANGES = "vehicle_number string, flagged_at timestamp, peak_searches bigint"
+CHANGES = StructType().add("vehicle_number", "string").add("flagged_at", "timestamp").add("peak_searches", "long")
 
 # Ship this module's functions to the Python workers by value, so executors
 # need no copy of the package installed to run them.

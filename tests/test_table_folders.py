@@ -6,6 +6,7 @@ import os
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import functions as F
 
 from checkpost.plans import loading
 from checkpost.sources.ledger import retype_columns
@@ -19,6 +20,19 @@ def test_streams_read_folders_like_single_files(spark, sf0001, tmp_path):
     assert one == many != set()
 
 
+def test_streams_over_empty_tables(spark, sf0001, tmp_path):
+    for name in ("raw_stops", "police_logs"):
+        spark.read.parquet(os.path.join(sf0001, f"{name}.parquet")).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (streams.stream_ingest_stops, streams.stream_daily_country_counts, streams.stream_vehicle_alerts):
+        assert job(spark, str(tmp_path)).collect() == []
+
+
+def test_an_age_of_many_digits_does_not_stop_the_stream(spark, sf0001, tmp_path):
+    raw = spark.read.parquet(os.path.join(sf0001, "raw_stops.parquet")).limit(3)
+    raw.withColumn("driver_age", F.lit("1" + "0" * 20)).coalesce(1).write.parquet(f"{tmp_path}/raw_stops.parquet")
+    assert streams.stream_key_metrics(spark, str(tmp_path)).first()["avg_driver_age"] == 1e20
+
+
 def test_missing_column_raises(spark, sf0001, tmp_path):
     raw = spark.read.parquet(os.path.join(sf0001, "raw_stops.parquet"))
     raw.drop("is_arrested").write.parquet(f"{tmp_path}/raw_stops.parquet")
