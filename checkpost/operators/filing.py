@@ -11,7 +11,7 @@ from checkpost.schema import LEDGER_SCHEMA
 
 
 def requested_stops(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """A ledger row, with its `request_id` and `submitted_at`, for every valid request that has a recorded outcome.
+    """A ledger row, with its `request_id`, for every valid request that has a recorded outcome.
 
     The latest record counts, as it is: a violation that it leaves open is 'Other',
     an open arrest flag false. What the form left open is unknown in the ledger,
@@ -32,4 +32,4 @@ def requested_stops(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
         "driver_race": F.lit("Unknown"),
     }
     columns = [values.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name) for f in LEDGER_SCHEMA.fields]
-    return entries.join(known, "request_id").select("request_id", "submitted_at", *columns)
+    return entries.join(known, "request_id").select("request_id", *columns)
