@@ -82,6 +82,7 @@ def mix(
     that tell rows apart; rows equal in them stay together. budget_share: the
     budget as a part of all tokens. epochs: how often a row is read at most.
     A source's last epoch stops before the row that would exceed its goal.
+    A column of the input named `epoch` is replaced; all others are kept. An empty table stays empty.
     """
     names = [f"_level{i}" for i in range(len(levels))]
     paths = {n: F.coalesce(F.col(c).cast("string"), F.lit("unknown")) for n, c in zip(names, levels, strict=True)}
@@ -119,14 +120,13 @@ def mix(
     if stops.count() <= SMALL_SOURCES:
         stops = F.broadcast(stops)
 
-    piece = F.pmod("_place", F.lit(PIECES))
-    partly = (piece < F.col("last_piece")) | (piece == F.col("last_piece")) & (F.col("_place") <= F.col("last_place"))
+    piece = F.pmod("place", F.lit(PIECES))
+    partly = (piece < F.col("last_piece")) | (piece == F.col("last_piece")) & (F.col("place") <= F.col("last_place"))
     times = F.col("whole") + F.when(partly, 1).otherwise(0)
+    # the input's columns travel as one, so their names can't clash with the ones used here
     return (
-        rows.drop("epoch")
-        .where(tokens > 0)
-        .withColumns(paths | {"_place": place})
+        rows.where(tokens > 0)
+        .select(F.struct(*[F.col(f"`{c}`") for c in rows.columns if c != "epoch"]).alias("row"), *[c.alias(n) for n, c in paths.items()], place.alias("place"))
         .join(stops, names)
-        .withColumn("epoch", F.explode(F.when(times > 0, F.sequence(F.lit(1), times.cast("int")))))
-        .drop(*names, "_place", "whole", "last_piece", "last_place")
+        .select("row.*", F.explode(F.when(times > 0, F.sequence(F.lit(1), times.cast("int")))).alias("epoch"))
     )

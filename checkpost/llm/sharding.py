@@ -121,6 +121,20 @@ def deal_matrix(sizes: DataFrame, blocks: int, shards: int, seed: int) -> DataFr
     )
 
 
+def spread_hot_blocks(own: DataFrame, sizes: DataFrame, blocks: int, block_rows: int, seed: int) -> DataFrame:
+    """Deal out again, by their place in the input, the rows of blocks that equal keys have filled far beyond `block_rows`.
+
+    A place in the input may change when it is read again, so the new blocks are written to the checkpoint folder.
+    """
+    hot = [r.block for r in sizes.where(F.col("n") > 4 * block_rows).collect()]  # a quarter of all blocks at most
+    if not hot:
+        return own
+    is_hot = F.col("block").isin(hot)
+    place = F.xxhash64(F.lit(seed), F.monotonically_increasing_id())
+    spread = own.where(is_hot).withColumn("block", F.pmod(place, F.lit(blocks)).cast("long"))
+    return own.where(~is_hot).unionByName(spread.checkpoint())
+
+
 def shuffle_into_shards(
     rows: DataFrame, shards: int, key: list[str] | None = None, seed: int = 1, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
@@ -130,32 +144,33 @@ def shuffle_into_shards(
     likely. key: columns that tell rows apart (all columns by default); rows
     equal in them may swap places, which no reader can see if they are all
     columns. Nulls are values like any other. An empty table stays empty.
-    Columns of the input named `shard` or `slot` are replaced.
+    Columns of the input named `shard` or `slot` are replaced; all others are kept.
     """
     rows = rows.drop("shard", "slot")
-    key = key or rows.columns
+    values = [F.col("row").getField(c) for c in key or rows.columns]
     blocks = max(16, -(-rows.count() // block_rows))
 
     def mixed(step: int) -> Column:
-        return F.xxhash64(F.lit(seed), F.lit(step), *[F.col(c) for c in key], *[F.isnull(c) for c in key])
-
-    own = rows.withColumn("_block", F.pmod(mixed(1), F.lit(blocks)).cast("long"))
-    sizes = own.groupBy(F.col("_block").alias("block")).agg(F.count("*").alias("n"))
+        return F.xxhash64(F.lit(seed), F.lit(step), *values, *[F.isnull(v) for v in values])
+
+    # the input's columns travel as one, so their names can't clash with the ones used here
+    own = rows.select(F.struct("*").alias("row")).withColumn("block", F.pmod(mixed(1), F.lit(blocks)).cast("long"))
+    sizes = own.groupBy("block").agg(F.count("*").alias("n")).checkpoint()
+    spread = spread_hot_blocks(own, sizes, blocks, block_rows, seed)
+    if spread is not own:
+        own, sizes = spread, spread.groupBy("block").agg(F.count("*").alias("n"))
     matrix = deal_matrix(sizes, blocks, shards, seed)
 
-    in_block = Window.partitionBy("_block").orderBy("_order", *key)
+    in_block = Window.partitionBy("block").orderBy("order", *values)
     dealt = (
-        own.withColumn("_order", mixed(2))
-        .withColumn("_rank", F.row_number().over(in_block) - 1)
+        own.withColumn("order", mixed(2))
+        .withColumn("rank", F.row_number().over(in_block) - 1)
         # one small row per block
-        .join(F.broadcast(matrix), F.col("_block") == F.col("block"))
-        .withColumn("shard", F.size(F.filter("ends", lambda end: end <= F.col("_rank"))))
-        .withColumn("_place", F.expr("starts[shard] + _rank - IF(shard = 0, 0L, ends[shard - 1])"))
-        .withColumn("_piece", F.floor(F.col("_place") / block_rows))
-        .withColumn("_order", mixed(3))
-        .drop("_block", "_rank", "block", "ends", "starts", "_place")
-    )
-    in_piece = Window.partitionBy("shard", "_piece").orderBy("_order", *key)
-    return dealt.withColumn("slot", (F.col("_piece") * block_rows + F.row_number().over(in_piece) - 1).cast("long")).drop(
-        "_piece", "_order"
+        .join(F.broadcast(matrix), "block")
+        .withColumn("shard", F.size(F.filter("ends", lambda end: end <= F.col("rank"))))
+        .withColumn("place", F.expr("starts[shard] + rank - IF(shard = 0, 0L, ends[shard - 1])"))
+        .select("row", "shard", F.floor(F.col("place") / block_rows).alias("piece"), mixed(3).alias("order"))
     )
+    in_piece = Window.partitionBy("shard", "piece").orderBy("order", *values)
+    slot = F.col("piece") * block_rows + F.row_number().over(in_piece) - 1
+    return dealt.select("row.*", "shard", slot.cast("long").alias("slot"))

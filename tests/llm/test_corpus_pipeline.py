@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 #: Syllables of two languages made up for the test.
@@ -15,12 +17,19 @@ def text(language, seed, words=60):
     return " ".join("".join(draw.choices(SYLLABLES[language], k=4)) for _ in range(words))
 
 
+#: Further columns, named like some that the stages work with.
+FURTHER = ["_id", "_found", "text_hash", "component_id", "tokens", "domain", "epoch", "block", "ends", "row", "whole", "docs", "found", "place"]
+
+
 def test_whole_run(spark, tmp_path):
     docs = [(i, text(k, 10 * i + len(k)), k, f"src{i % 3}", 0) for i in range(60) for k in ["aa" if i % 2 else "bb"]]
     docs += [(100, docs[3][1] + " end", "bb", "src1", 0), (101, "... 12 ...", None, None, None), (102, None, None, None, None)]
     item = text("aa", 77, 20)
     docs.append((103, text("aa", 78) + " " + item, "aa", "src1", 0))
-    spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    docs.append((104, text("aa", 79, 60_000), "aa", "src1", 0))
+    spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long").withColumns(
+        {name: F.col("doc_id") * k for k, name in enumerate(FURTHER, 2)}
+    ).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     kept = spark.read.parquet(f"{tmp_path}/documents.parquet")
     columns = kept.columns
@@ -30,6 +39,16 @@ def test_whole_run(spark, tmp_path):
         stage(spark, kept, str(tmp_path)).write.parquet(f"{tmp_path}/out{i}")
         kept = spark.read.parquet(f"{tmp_path}/out{i}")
         assert kept.columns == columns if i < 4 else kept.columns == [*columns, "shard", "slot"]
+        assert all(r[5 : 5 + len(FURTHER)] == tuple(r.doc_id * k for k in range(2, 2 + len(FURTHER))) for r in kept.collect())
         gone.append(before - {r.doc_id for r in kept.select("doc_id").collect()})
     assert gone[:3] == [{101, 102}, {100}, {103}]
     assert gone[4] == set()
+
+
+def test_empty_tables(spark, tmp_path):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    got = corpus_pipeline.run(spark, str(tmp_path))
+    assert got.columns == [*docs.columns, "shard", "slot"]
+    assert got.count() == 0

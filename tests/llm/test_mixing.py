@@ -76,3 +76,11 @@ def test_what_is_left_out_goes_to_the_siblings(spark):
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, source string, size long")
     assert mix(df, ["source"], {}, F.col("size"), key=["doc_id"]).count() == 0
+
+
+def test_columns_of_any_name(spark):
+    names = ["doc_id", "source", "whole", "last_piece", "last_place", "place", "row", "stop", "tokens"]
+    df = spark.createDataFrame([(i, "s", *[7] * 7) for i in range(5)], "doc_id long, source string, " + ", ".join(f"{n} long" for n in names[2:]))
+    got = mix(df, ["source"], {}, F.col("tokens"), key=["doc_id"], budget_share=2.0)
+    assert got.columns == [*names, "epoch"]
+    assert sorted(tuple(r) for r in got.collect()) == [(i, "s", *[7] * 7, k) for i in range(5) for k in (1, 2)]

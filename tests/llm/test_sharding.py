@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from checkpost.llm.sharding import draw_cells, shuffle_into_shards
+from checkpost.llm.sharding import draw_cells, shuffle_into_shards, spread_hot_blocks
 
 
 def test_sizes_and_slots(spark):
@@ -34,6 +34,24 @@ def test_few_or_no_rows(spark):
     assert sorted(r.shard for r in shuffle_into_shards(spark.range(3), 5).collect()) == [0, 1, 2]
 
 
+def test_columns_of_any_name(spark):
+    names = ["id", "block", "ends", "starts", "row", "order", "rank", "place", "n", "piece", "a.b"]
+    rows = spark.range(100).toDF("id").select("id", *[(F.col("id") * i).alias(n) for i, n in enumerate(names[1:], 2)])
+    got = shuffle_into_shards(rows, 3, key=["id"], block_rows=10)
+    assert got.columns == [*names, "shard", "slot"]
+    assert sorted(r[:11] for r in got.collect()) == [(i, *[i * k for k in range(2, 12)]) for i in range(100)]
+
+
+def test_equal_rows_fill_many_blocks(spark):
+    rows = spark.range(3000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("id")).repartition(4)
+    own = rows.withColumn("block", F.when(F.col("id").isNull(), 7).otherwise(F.col("id") % 60).cast("long"))
+    sizes = own.groupBy("block").agg(F.count("*").alias("n"))
+    spread = spread_hot_blocks(own, sizes, 60, 50, 1)
+    assert max(r["count"] for r in spread.groupBy("block").count().collect()) < 120
+    slots = shuffle_into_shards(rows, 4, block_rows=50).groupBy("shard").agg(F.count_distinct("slot"), F.max("slot"))
+    assert sorted(tuple(r)[1:] for r in slots.collect()) == [(750, 749)] * 4
+
+
 def test_drawn_counts_follow_the_hypergeometric_law(spark):
     draws = 4000
     cells = (
