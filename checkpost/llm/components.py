@@ -2,10 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Parts that a node's neighbours are dealt into, so that no task has to hold all those of a hub.
+PARTS = 256
+
+
+def with_least(pairs: DataFrame) -> DataFrame:
+    """Add `root` to the pairs (a, b): the least of a and all its b.
+
+    Each part of a node's neighbours finds its least, and only these meet.
+    """
+    dealt = pairs.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(PARTS)))
+    parts = dealt.groupBy("a", "part").agg(F.min("b").alias("low"))
+    least = F.least("a", F.min("low").over(Window.partitionBy("a")))
+    return dealt.join(parts.select("a", "part", least.alias("root")), ["a", "part"]).select("a", "b", "root")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `root`, the smallest node it is connected to, for every node of the edges (a, b).
 
@@ -22,11 +37,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     before = mark(edges)
     while before[0]:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
-        handed = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
-        least = handed.groupBy("a").agg(F.min("b").alias("root"))
-        rest = handed.join(least, "a").where("b > root").select(F.col("b").alias("a"), F.col("root").alias("b"))
-        edges = rest.unionByName(least.withColumnRenamed("root", "b")).distinct().checkpoint()
+        handed = with_least(both).where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
+        # b is smaller than a in all of them; the least one stays with a, the others go to it
+        linked = with_least(handed)
+        edges = linked.select(F.when(F.col("b") > F.col("root"), F.col("b")).otherwise(F.col("a")).alias("a"), F.col("root").alias("b"))
+        edges = edges.distinct().checkpoint()
         after = mark(edges)
         if after == before:
             break

@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from checkpost.llm.components import connected_components
@@ -28,8 +28,8 @@ from checkpost.llm.words import mixed, shingle_sets
 
 #: A shingle of more nodes than this ties them together instead of giving all pairs.
 MANY = 64
-#: Nodes in a block.
-BLOCK = 500
+#: Shingles in a block, about; a longer text is a block of its own size.
+BLOCK = 200_000
 #: A shingle is counted as frequent where a batch of texts has it so often.
 FREQUENT = 2
 #: Frequent shingles that the common order knows; the rest count as rare, which costs time only.
@@ -163,6 +163,18 @@ def link_block(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
 
 
+def most_frequent(counted: DataFrame, limit: int) -> pd.DataFrame:
+    """The shingles counted most often, `limit` at most: all those above the lowest step of counts that still fits.
+
+    Steps are an eighth of a power of two, so only some hundred sums and the result reach Spark's driver.
+    """
+    counted = counted.withColumn("step", F.floor(F.log2("times") * 8)).checkpoint()
+    sums = counted.groupBy("step").count().toPandas().sort_values("step", ascending=False)
+    fitting = sums["step"][sums["count"].cumsum() <= limit]
+    least = int(fitting.min()) if len(fitting) else 1 << 30
+    return counted.where(F.col("step") >= least).select("shingle", "times").toPandas()
+
+
 def groups_by_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
     """`doc_id`, `text_hash`, `n_shingles` and `component_id` for every row; rows may share an id.
 
@@ -175,14 +187,8 @@ def groups_by_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     own = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
     similarity = percent / 100
     sized = own.mapInPandas(count_sets, "id long, text_hash long, n long, node long").checkpoint()
-    often = (
-        own.mapInPandas(count_frequent, "shingle long, times long")
-        .groupBy("shingle")
-        .agg(F.sum("times").alias("times"))
-        .orderBy(F.desc("times"), "shingle")
-        .limit(KNOWN)
-        .toPandas()
-    )
+    counted = own.mapInPandas(count_frequent, "shingle long, times long").groupBy("shingle").agg(F.sum("times").alias("times"))
+    often = most_frequent(counted, KNOWN)
     known = often["shingle"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(known)
     known, times = known[order], often["times"].to_numpy(np.int64)[order]
@@ -215,14 +221,15 @@ def groups_by_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     # rows may share an id, so a text is fetched by its hash as well
     smallest_id = F.min(F.when(F.col("id").isNotNull(), F.struct("id", "text_hash")))
-    first = sized.where("n > 0").groupBy("node").agg(smallest_id.alias("first")).select("node", "first.*")
-    in_part = Window.partitionBy("root").orderBy("node")
-    placed = parts.withColumn("block", F.floor((F.row_number().over(in_part) - 1) / BLOCK))
-    blocks = placed.groupBy("root").agg((F.max("block") + 1).alias("blocks"))
-    wanted = placed.join(blocks, "root").join(first, "node").checkpoint()
-    few = wanted.count()
+    first = sized.where("n > 0").groupBy("node").agg(smallest_id.alias("first"), F.first("n").alias("n")).select("node", "n", "first.*")
+    placed = parts.join(first, "node").checkpoint()
+    large = placed.groupBy("root").agg(F.ceil(F.sum("n") / BLOCK).alias("blocks")).where("blocks > 1").checkpoint()
+    large = F.broadcast(large) if large.count() <= SMALL_ROWS else large
+    blocks = F.coalesce("blocks", F.lit(1).cast("long"))
+    wanted = placed.join(large, "root", "left").withColumns({"blocks": blocks, "block": F.pmod(F.xxhash64("node"), blocks)}).drop("n")
+    few, shingles = placed.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     # small parts share a comparison
-    bundles = max(1, few // BLOCK)
+    bundles = max(1, shingles // BLOCK)
     texts = own.join(F.broadcast(wanted) if few <= SMALL_ROWS else wanted, ["id", "text_hash"])
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     compared = (
@@ -239,7 +246,7 @@ def groups_by_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     links = compared.groupBy("part", "low", "high").applyInPandas(lambda rows: link_block(rows, percent), "a long, b long")
     groups = connected_components(links)
 
-    nodes = first.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    nodes = first.select("node", "id").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = nodes.groupBy("root").agg(F.min("id").alias("component"))
     nodes = nodes.join(smallest, "root").select("node", "component")
     return sized.join(nodes, "node", "left").select(

@@ -47,7 +47,7 @@ def made_texts():
     return list(enumerate(texts, 100))
 
 
-@pytest.mark.parametrize("many, block", [(32, 500), (3, 4)])
+@pytest.mark.parametrize("many, block", [(32, 200_000), (3, 400)])
 def test_same_as_all_pairs(spark, monkeypatch, many, block):
     monkeypatch.setattr(near_duplicates, "MANY", many)
     monkeypatch.setattr(near_duplicates, "BLOCK", block)
@@ -85,3 +85,11 @@ def test_rows_that_share_an_id(spark):
     assert {r.text: r.component_id for r in got} == {one: 5, one + " more": 5, two: 3, two + " more": 3, alone: 7}
     kept = keep_one_of_each_group(spark, docs, "").collect()
     assert sorted(tuple(r) for r in kept) == sorted([(5, one), (3, two + " more"), (7, alone)])
+
+
+def test_most_frequent_within_the_limit(spark):
+    counted = spark.range(1, 1001).select(F.col("id").alias("shingle"), (F.lit(1000) / F.col("id")).cast("long").alias("times"))
+    for limit in (0, 5, 100, 1000):
+        got = near_duplicates.most_frequent(counted, limit)
+        assert sorted(got["shingle"]) == list(range(1, len(got) + 1))
+        assert 0.8 * limit - 2 < len(got) <= limit
