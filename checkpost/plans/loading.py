@@ -7,6 +7,7 @@ DataFrame's lineage starts at the stored files.
 
 from __future__ import annotations
 
+import os
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,19 +75,18 @@ def append_raw_to_ledger(spark: SparkSession, base: str) -> DataFrame:
 
 def create_ledger_table(spark: SparkSession, base: str, database: str = "stops",
                         table: str | None = None) -> DataFrame:
-    """Create the ledger database and table when absent, fill a new table from the stored ledger.
+    """Create the ledger database and table when absent; a new table is the stored ledger itself, not a copy.
 
-    A table that already exists is left as it is. Unless one is named, the
-    table's name is made from the data folder's path, so each folder has its
-    own. Its rows are written under the shared folder first; the table appears
-    with all of them or, after a failure, not at all.
+    So rows that are added to the stored ledger later are in the table as well. A
+    table that already exists is left as it is. Unless one is named, the table's
+    name is made from the data folder's path, so each folder has its own.
     """
+    if not base.startswith("/") and ":" not in base:
+        base = os.path.abspath(base)  # the catalog would take it as a folder of the warehouse
     table = table or f"police_logs_{sha256(base.rstrip('/').encode()).hexdigest()[:12]}"
-    location = None
-    if not spark.catalog.tableExists(f"{database}.{table}"):
-        location = f"{run_dir(spark, 'create_ledger_table')}/{table}"
-        ledger_store.append_ledger_path(tables.ledger(spark, base), location)
-    return ledger_store.conform_to_ledger(ledger_store.create_ledger_table(spark, database, table, location))
+    stored = ledger_store.create_ledger_table(spark, database, table, tables.table_path(base, "police_logs"))
+    spark.catalog.refreshTable(f"{database}.{table}")  # for files that are new since the session last read it
+    return ledger_store.conform_to_ledger(stored)
 
 
 def retype_ledger_columns(spark: SparkSession, base: str,

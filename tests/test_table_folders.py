@@ -45,6 +45,14 @@ def test_each_folder_has_its_own_ledger_table(spark, sf0001, sf001):
     assert sizes[0] == sizes[2] < sizes[1]
 
 
+def test_ledger_table_holds_rows_added_later(spark, sf0001, tmp_path):
+    rows = spark.read.parquet(os.path.join(sf0001, "police_logs.parquet"))
+    rows.limit(5).write.parquet(f"{tmp_path}/police_logs.parquet")
+    assert loading.create_ledger_table(spark, str(tmp_path)).count() == 5
+    rows.limit(3).write.mode("append").parquet(f"{tmp_path}/police_logs.parquet")
+    assert loading.create_ledger_table(spark, str(tmp_path)).count() == 8
+
+
 def test_lost_values_fail_retyping_without_ansi(spark):
     spark.conf.set("spark.sql.ansi.enabled", "false")
     try:
