@@ -2,8 +2,25 @@
 
 from __future__ import annotations
 
-from checkpost.operators import prediction
-from checkpost.schema import LEDGER_SCHEMA
+import pytest
+
+from checkpost.operators import cleaning, dealing, prediction
+from checkpost.schema import LEDGER_SCHEMA, RAW_SCHEMA
+
+
+@pytest.fixture
+def raw(spark):
+    line = ["2024-01-01", "10:00:00", "India", "M", "30", "A", "c", "DUI", "True", None, "Arrest", "True", "0-15 Min", "False"]
+    rows = [(*line, f"V{i // 2}", "f", i, None) for i in range(400)]
+    return spark.createDataFrame(rows, RAW_SCHEMA)
+
+
+@pytest.mark.parametrize(("group", "found"), [(cleaning.clean_stops, 200)])
+def test_more_rows_make_more_tasks(raw, monkeypatch, group, found):
+    monkeypatch.setattr(dealing.tasks_for, "__defaults__", (10,))
+    grouped = group(raw)
+    assert ", 40), REPARTITION_BY_NUM" in grouped._jdf.queryExecution().executedPlan().toString()
+    assert grouped.count() == found
 
 
 def test_pairs_of_one_cohort_are_made_by_many_tasks(spark, monkeypatch):
