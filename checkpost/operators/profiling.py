@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from checkpost.functions import is_marker_or_null, marker_to_null
+from checkpost.operators.dealing import deal_by
 from checkpost.schema import RAW_FIELDS
 
 
@@ -168,7 +169,7 @@ def distinct_stop_durations(ledger: DataFrame) -> DataFrame:
 def duplicate_report(raw: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """Field combinations entered more than once, with how many rows carry each."""
     keys = fields or RAW_FIELDS
-    return raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    return deal_by(raw.select(*keys), keys, raw.count()).groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
 def median_driver_age(raw: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from checkpost.operators import audit, cleaning, dealing, prediction
+from checkpost.operators import audit, cleaning, dealing, prediction, profiling
 from checkpost.schema import LEDGER_SCHEMA, RAW_SCHEMA
 
 
@@ -15,7 +15,9 @@ def raw(spark):
     return spark.createDataFrame(rows, RAW_SCHEMA)
 
 
-@pytest.mark.parametrize(("group", "found"), [(cleaning.clean_stops, 200), (audit.batch_audit, 1)])
+@pytest.mark.parametrize(
+    ("group", "found"), [(cleaning.clean_stops, 200), (profiling.duplicate_report, 200), (audit.batch_audit, 1)]
+)
 def test_more_rows_make_more_tasks(raw, monkeypatch, group, found):
     monkeypatch.setattr(dealing.tasks_for, "__defaults__", (10,))
     grouped = group(raw)
