@@ -17,8 +17,9 @@ from bisect import bisect_left
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf, pandas_udf
 from pyspark.sql.types import DoubleType, StringType
 
 #: Chunk lengths in bytes: least, normal and most.
@@ -79,10 +80,10 @@ def likeness_of(a: str, b: str) -> float:
     return float((shared & LENGTH).sum() / min((x & LENGTH).sum(), (y & LENGTH).sum()))
 
 
-@pandas_udf(StringType())
-def fingerprint(text: pd.Series) -> pd.Series:
-    """Column of fingerprints of whole texts."""
-    return text.map(fingerprint_of)
+@arrow_udf(StringType())
+def fingerprint(text: pa.Array) -> pa.Array:
+    """Column of fingerprints of whole texts; they are taken from the batch one at a time, as it may be large."""
+    return pa.array([fingerprint_of(t.as_py()) for t in text], pa.string())
 
 
 @pandas_udf(DoubleType())
