@@ -9,8 +9,9 @@ shingles' frequency makes cheapest; a pair must meet the lower of its two needs.
 1. Equal sets are one node. Frequent shingles are counted over all texts.
 2. Shingles of the prefixes are brought together. Those of few nodes give pairs,
    counted over all shingles; those of many tie their nodes to one of them.
-3. Nodes that these candidates connect are compared with each other exactly, in
-   blocks of bounded size.
+3. Nodes that these candidates connect are compared with each other exactly. Where
+   they connect very many, each node is compared with its own candidates, and those
+   with each other. Comparisons are made in blocks of bounded size.
 4. The links found give the groups.
 """
 
@@ -175,6 +176,20 @@ def most_frequent(counted: DataFrame, limit: int) -> pd.DataFrame:
     return counted.where(F.col("step") >= least).select("shingle", "times").toPandas()
 
 
+def compared_sets(placed: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The sets (node, n, id, text_hash) of every `part` that is compared within itself.
+
+    A small component of the candidates is a part. In a large one most sets are
+    connected by chance, through many others; there each node and the candidates
+    that are tied to it are a part, so a set is copied for its own candidates only.
+    """
+    large = placed.groupBy("root").agg(F.sum("n").alias("shingles")).where(F.col("shingles") > BLOCK).select("root").checkpoint()
+    whole = placed.join(large, "root", "left_anti").withColumnRenamed("root", "part")
+    near = candidates.select(F.col("a").alias("node"), F.col("b").alias("part"))
+    near = near.unionByName(candidates.select(F.col("b").alias("node"), F.col("b").alias("part")).distinct())
+    return whole.unionByName(placed.join(large, "root", "left_semi").drop("root").join(near, "node"))
+
+
 def groups_by_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
     """`doc_id`, `text_hash`, `n_shingles` and `component_id` for every row; rows may share an id.
 
@@ -216,33 +231,39 @@ def groups_by_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         .groupBy("a", "b")
         .agg(F.count("*").alias("shared"), F.min("need").alias("need"))
         .where("shared >= need")
+        .select("a", "b")
+        .checkpoint()
     )
     parts = connected_components(candidates)
 
     # rows may share an id, so a text is fetched by its hash as well
     smallest_id = F.min(F.when(F.col("id").isNotNull(), F.struct("id", "text_hash")))
     first = sized.where("n > 0").groupBy("node").agg(smallest_id.alias("first"), F.first("n").alias("n")).select("node", "n", "first.*")
-    placed = parts.join(first, "node").checkpoint()
-    large = placed.groupBy("root").agg(F.ceil(F.sum("n") / BLOCK).alias("blocks")).where("blocks > 1").checkpoint()
+    placed = compared_sets(parts.join(first, "node").checkpoint(), candidates).checkpoint()
+    large = placed.groupBy("part").agg(F.ceil(F.sum("n") / BLOCK).alias("blocks")).where("blocks > 1").checkpoint()
     large = F.broadcast(large) if large.count() <= SMALL_ROWS else large
     blocks = F.coalesce("blocks", F.lit(1).cast("long"))
-    wanted = placed.join(large, "root", "left").withColumns({"blocks": blocks, "block": F.pmod(F.xxhash64("node"), blocks)}).drop("n")
-    few, shingles = placed.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    shingles = placed.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     # small parts share a comparison
     bundles = max(1, shingles // BLOCK)
-    texts = own.join(F.broadcast(wanted) if few <= SMALL_ROWS else wanted, ["id", "text_hash"])
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    compared = (
-        texts.select("node", "text", "root", "block", "blocks", other.alias("other"))
-        .withColumns(
-            {
-                "part": F.when(F.col("blocks") > 1, F.col("root")).otherwise(F.pmod("root", F.lit(bundles))),
-                "low": F.when(F.col("blocks") > 1, F.least("block", "other")).otherwise(-1),
-                "high": F.greatest("block", "other"),
-            }
+    wanted = (
+        placed.join(large, "part", "left")
+        .withColumns({"blocks": blocks, "side": F.pmod(F.xxhash64("node"), blocks)})
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .select(
+            "id",
+            "text_hash",
+            "node",
+            "side",
+            F.when(F.col("blocks") > 1, F.col("part")).otherwise(F.pmod("part", F.lit(bundles))).alias("part"),
+            F.when(F.col("blocks") > 1, F.least("side", "other")).otherwise(-1).alias("low"),
+            F.greatest("side", "other").alias("high"),
         )
-        .select("node", "text", F.col("block").alias("side"), "part", "low", "high")
+        .distinct()
+        .checkpoint()
     )
+    few = wanted.count() <= SMALL_ROWS
+    compared = own.join(F.broadcast(wanted) if few else wanted, ["id", "text_hash"]).select("node", "text", "side", "part", "low", "high")
     links = compared.groupBy("part", "low", "high").applyInPandas(lambda rows: link_block(rows, percent), "a long, b long")
     groups = connected_components(links)
 

@@ -93,3 +93,15 @@ def test_most_frequent_within_the_limit(spark):
         got = near_duplicates.most_frequent(counted, limit)
         assert sorted(got["shingle"]) == list(range(1, len(got) + 1))
         assert 0.8 * limit - 2 < len(got) <= limit
+
+
+def test_a_long_chain_is_compared_link_by_link(spark, monkeypatch):
+    """Sets that only a chain of candidates connects aren't all compared with each other; small components are."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 100)
+    chain = [(k + 1, k) for k in range(300)]
+    placed = [(k, 0, 10, k, k) for k in range(301)] + [(k, 500, 10, k, k) for k in (500, 501, 502)]
+    candidates = spark.createDataFrame([*chain, (501, 500), (502, 501)], "a long, b long")
+    parts: dict[int, set[int]] = {}
+    for row in near_duplicates.compared_sets(spark.createDataFrame(placed, "node long, root long, n long, id long, text_hash long"), candidates).collect():
+        parts.setdefault(row.part, set()).add(row.node)
+    assert parts == {b: {a, b} for a, b in chain} | {500: {500, 501, 502}}
