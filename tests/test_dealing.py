@@ -6,6 +6,7 @@ import pytest
 
 from checkpost.operators import audit, cleaning, dealing, prediction, profiling
 from checkpost.schema import LEDGER_SCHEMA, RAW_SCHEMA
+from checkpost.streaming.common import read_all_epochs, write_epoch
 
 
 @pytest.fixture
@@ -25,6 +26,20 @@ def test_more_rows_make_more_tasks(raw, monkeypatch, group, found):
     assert grouped.count() == found
 
 
+def test_rows_of_one_batch_are_read_by_many_tasks(spark, tmp_path):
+    """Also where the stored rows are too many to be sent around."""
+    write_epoch(spark.range(0, 1000, 1, 8), 0, f"{tmp_path}/rows")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        stored = read_all_epochs(spark, f"{tmp_path}/rows")
+        assert stored.count() == 1000
+        assert "SortMergeJoin" not in stored._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_pairs_of_one_cohort_are_made_by_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(prediction, "PAIRS_PER_TASK", 100)
     stop = (None, None, "India", "M", 30, "DUI", True, None, "Arrest", True, "0-15 Min", False)
