@@ -16,6 +16,8 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from checkpost.operators.dealing import deal_evenly
+
 CATEGORICAL = ["driver_gender", "stop_duration"]
 
 
@@ -47,7 +49,8 @@ def train_and_evaluate(ledger: DataFrame, target: str, seed: int = 42, test_frac
     """Fit on a random split and score the held-out part. Returns (model, one-row report)."""
     data = training_frame(ledger, target)
     train, test = data.randomSplit([1 - test_fraction, test_fraction], seed=seed)
-    model = classifier_pipeline().fit(train)
+    train_rows = train.count()
+    model = classifier_pipeline().fit(deal_evenly(train, train_rows))
     scored = model.transform(test)
     acc = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(scored)
     majority = train.groupBy("label_text").count().orderBy(F.col("count").desc(), "label_text").limit(1)
@@ -55,7 +58,7 @@ def train_and_evaluate(ledger: DataFrame, target: str, seed: int = 42, test_frac
     n_test = test.count()
     spark = ledger.sparkSession
     report = spark.createDataFrame(
-        [(target, train.count(), n_test, float(acc), (baseline / n_test) if n_test else None)],
+        [(target, train_rows, n_test, float(acc), (baseline / n_test) if n_test else None)],
         "target string, train_rows bigint, test_rows bigint, accuracy double, majority_baseline double",
     )
     return model, report

@@ -26,6 +26,13 @@ def test_more_rows_make_more_tasks(raw, monkeypatch, group, found):
     assert grouped.count() == found
 
 
+def test_only_many_rows_are_dealt_evenly(spark):
+    rows = spark.range(0, 1000, 1, 1)
+    sizes = dealing.deal_evenly(rows, 1000, each=50).rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+    assert sum(sizes) == 1000 and len(sizes) == 20 and max(sizes) <= 60
+    assert dealing.deal_evenly(rows, 1000) is rows
+
+
 def test_rows_of_one_batch_are_read_by_many_tasks(spark, tmp_path):
     """Also where the stored rows are too many to be sent around."""
     write_epoch(spark.range(0, 1000, 1, 8), 0, f"{tmp_path}/rows")
