@@ -1,34 +1,35 @@
 """Alerts for vehicles that are searched often within thirty days of stop time.
 
 Searches arrive in any order, months late at times, and count for the days of
-their stops. So the searches known of a vehicle are kept, and each new one may
-complete a window anywhere in the past.
-
-The fullest window starts at a search. A vehicle's searches are therefore kept in
-periods of thirty days, and a period looks at the windows that start in it; each
-search is sent to its own period and the one before. A plate that stands for many
-vehicles is thus spread over many groups, and no group holds more than the seconds
-of sixty days.
+their stops. So the known searches are kept in a table, and each new one may complete a
+window anywhere in the past.
+
+The fullest window starts at a search. A vehicle's searches are therefore looked at
+in periods of thirty days, each for the windows that start in it; a search goes to
+its own period and the one before. Only periods with new searches are looked at. A
+plate that stands for many vehicles is thus spread over many groups, and no group
+holds more than the seconds of sixty days.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from checkpost.functions import flag_is_true, parse_stop_date, parse_stop_time
+from checkpost.operators.dealing import deal_by
 from checkpost.sources.raw import markers_to_null
 
 WINDOW = 30 * 24 * 3600
-STATE = "stopped array<bigint>, received array<bigint>"
+SEARCHES = StructType().add("vehicle_number", "string").add("stopped", "long").add("received", "long")
+PERIOD = ["vehicle_number", "period"]
 CHANGES = StructType().add("vehicle_number", "string").add("flagged_at", "timestamp").add("peak_searches", "long")
 
 # Ship this module's functions to the Python workers by value, so executors
@@ -64,33 +65,36 @@ def first_passed(stopped: np.ndarray, received: np.ndarray, before: int, thresho
     return int(moments[low])
 
 
-def watch(threshold: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
-    def add(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Add searches to those known of a vehicle's period; a row if a window passes the threshold."""
-        parts = [pd.DataFrame(dict(zip(("stopped", "received"), state.get)))] if state.exists else []
-        known = pd.concat([*parts, *(b[["stopped", "received"]] for b in batches)]).groupby("stopped")["received"].min()
-        stopped, received = known.index.to_numpy(np.int64), known.to_numpy(np.int64)
-        state.update((stopped.tolist(), received.tolist()))
-        before = (key[1] + 1) * WINDOW
-        most = most_in_window(stopped, before)
-        if most > threshold:
-            flagged = pd.to_datetime([first_passed(stopped, received, before, threshold)], unit="us")
-            yield pd.DataFrame({"vehicle_number": [key[0]], "flagged_at": flagged, "peak_searches": [most]})
-
-    return add
+def by_period(searches: DataFrame) -> DataFrame:
+    """Every search in its own period and in the one before."""
+    period = F.floor(F.col("stopped") / WINDOW)
+    return searches.withColumn("period", F.explode(F.array(period, period - 1)))
 
 
-def vehicle_alerts(stream: DataFrame, threshold: int = 2) -> DataFrame:
-    """A row for every period of a vehicle that has, or still has, more searches than the threshold within thirty days.
+def vehicle_alerts(new: DataFrame, earlier: DataFrame, threshold: int = 2) -> DataFrame:
+    """A row for every period of a vehicle that has new searches and, with the earlier ones, more than the threshold within thirty days.
 
     A vehicle's earliest `flagged_at` and highest `peak_searches` so far are the
     current ones, as later searches only move the first back and the second up.
     """
-    period = F.floor(F.col("stopped") / WINDOW)
-    spread = searches(stream).withColumn("period", F.explode(F.array(period, period - 1)))
-    return spread.groupBy("vehicle_number", "period").applyInPandasWithState(
-        watch(threshold), CHANGES, STATE, "update", GroupStateTimeout.NoTimeout
-    )
+
+    def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for vehicle, period, stopped, received in zip(*(batch[c] for c in [*PERIOD, "stopped", "received"])):
+                before = (period + 1) * WINDOW
+                most = most_in_window(stopped, before)
+                if most > threshold:
+                    found.append((vehicle, first_passed(stopped, received, before, threshold), most))
+            yield pd.DataFrame(found, columns=["vehicle_number", "flagged", "peak_searches"])
+
+    changed = by_period(new)
+    known = changed.unionByName(by_period(earlier).join(changed.select(*PERIOD), PERIOD, "left_semi"))
+    # one shuffle serves both groupings; few periods have enough searches to be looked at
+    single = deal_by(known, PERIOD, 2 * (new.count() + earlier.count())).groupBy(*PERIOD, "stopped").agg(F.min("received").alias("received"))
+    periods = single.groupBy(*PERIOD).agg(F.sort_array(F.collect_list(F.struct("stopped", "received"))).alias("known")).where(F.size("known") > threshold)
+    found = periods.select(*PERIOD, "known.stopped", "known.received").mapInPandas(look, "vehicle_number string, flagged long, peak_searches long")
+    return found.select("vehicle_number", F.timestamp_micros("flagged").alias("flagged_at"), "peak_searches")
 
 
 def current_alerts(changes: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import random
 from checkpost.plans import tables
 from checkpost.schema import RAW_FIELDS, RAW_SCHEMA
 from checkpost.sources.raw import conform_raw
+from checkpost.streaming import alerts
 from checkpost.streaming.common import parquet_stream, read_all_epochs
 from checkpost.streaming.jobs import watch_vehicles
 
@@ -67,3 +68,15 @@ def test_no_searches(spark, sf0001, tmp_path):
     raw.write.parquet(f"{tmp_path}/in/0")
     stream = conform_raw(parquet_stream(spark, f"{tmp_path}/in/*", RAW_SCHEMA))
     assert watch_vehicles(spark, stream, f"{tmp_path}/out").collect() == []
+
+
+def test_vehicles_are_looked_at_together(spark):
+    """Python gets only periods with enough searches, many at a time, and none without new ones."""
+    day = 24 * 3600
+    few = [(f"V{i}", i * day, 1) for i in range(200)]
+    earlier = spark.createDataFrame([*few, ("A", 31 * day, 5), ("A", 32 * day, 9), *(("B", i * day, 1) for i in range(4))], alerts.SEARCHES)
+    new = spark.createDataFrame([("A", 40 * day, 7), ("V3", 50 * day, 7)], alerts.SEARCHES)
+    found = alerts.vehicle_alerts(new, earlier)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "MapInPandas" in plan and "FlatMapGroupsInPandas" not in plan
+    assert {(r[0], r[1].microsecond, r[2]) for r in found.collect()} == {("A", 9, 3)}
