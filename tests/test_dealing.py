@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from checkpost.operators import audit, cleaning, dealing, prediction, profiling
+from checkpost.plans import batches
 from checkpost.schema import LEDGER_SCHEMA, RAW_SCHEMA
 from checkpost.streaming.common import read_all_epochs, write_epoch
 
@@ -59,3 +61,16 @@ def test_pairs_of_one_cohort_are_made_by_many_tasks(spark, monkeypatch):
     counts = pairs.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
     assert sum(counts) == 4000 and max(counts) <= 400
     assert pairs.select("request_id", "vehicle_number").distinct().count() == 4000
+
+
+def test_groups_are_cleaned_and_stored_by_one_shuffle(raw, monkeypatch, tmp_path):
+    """Also where a file is so large that it is split."""
+    monkeypatch.setattr(dealing.deal_groups, "__defaults__", (50,))
+    cleaned = cleaning.clean_stops(raw, batch_key=["batch_file"])
+    plan = cleaned._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
+    assert cleaned.count() == 200
+    sizes = cleaned.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert max(sizes) < 200
+    batches.load_files(raw.withColumn("received_at", F.timestamp_seconds(F.lit(0))), f"{tmp_path}/loaded")
+    assert batches.loaded_files(raw.sparkSession, f"{tmp_path}/loaded").count() == 200
