@@ -74,3 +74,13 @@ def test_groups_are_cleaned_and_stored_by_one_shuffle(raw, monkeypatch, tmp_path
     assert max(sizes) < 200
     batches.load_files(raw.withColumn("received_at", F.timestamp_seconds(F.lit(0))), f"{tmp_path}/loaded")
     assert batches.loaded_files(raw.sparkSession, f"{tmp_path}/loaded").count() == 200
+
+
+def test_cohorts_of_a_large_file_are_counted_by_many_tasks(raw, monkeypatch, tmp_path):
+    monkeypatch.setattr(dealing.deal_groups, "__defaults__", (50,))
+    lines = raw.withColumns({"received_at": F.timestamp_seconds(F.lit(0)), "stop_outcome": F.col("vehicle_number")})
+    lines.write.parquet(f"{tmp_path}/raw_stops.parquet")
+    raw.sparkSession.createDataFrame([], LEDGER_SCHEMA).write.parquet(f"{tmp_path}/police_logs.parquet")
+    cohorts = batches.refresh_cohort_modes(raw.sparkSession, str(tmp_path), f"{tmp_path}/cohorts")
+    assert [(r["stops"], r["top_outcome"]) for r in cohorts.collect()] == [(200, "V0")]
+    assert len(list(tmp_path.glob("cohorts/counts/batch_file=f/*.parquet"))) > 1
