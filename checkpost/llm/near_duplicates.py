@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from checkpost.llm.components import connected_components
 from checkpost.llm.words import mixed, shingle_sets
+from checkpost.operators.dealing import SMALL_KEYS, send_if_few
 
 #: A shingle of more nodes than this ties them together instead of giving all pairs.
 MANY = 64
@@ -190,6 +191,14 @@ def compared_sets(placed: DataFrame, candidates: DataFrame) -> DataFrame:
     return whole.unionByName(placed.join(large, "root", "left_semi").drop("root").join(near, "node"))
 
 
+def texts_of(own: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The wanted rows with their texts; the texts that none of them wants stay out of the shuffle."""
+    if wanted.count() <= SMALL_ROWS:
+        return own.join(F.broadcast(wanted), ["id", "text_hash"])
+    listed = send_if_few(wanted.select("text_hash").distinct(), SMALL_KEYS)
+    return own.join(listed, "text_hash", "left_semi").join(wanted, ["id", "text_hash"])
+
+
 def groups_by_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
     """`doc_id`, `text_hash`, `n_shingles` and `component_id` for every row; rows may share an id.
 
@@ -262,8 +271,7 @@ def groups_by_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         .distinct()
         .checkpoint()
     )
-    few = wanted.count() <= SMALL_ROWS
-    compared = own.join(F.broadcast(wanted) if few else wanted, ["id", "text_hash"]).select("node", "text", "side", "part", "low", "high")
+    compared = texts_of(own, wanted).select("node", "text", "side", "part", "low", "high")
     links = compared.groupBy("part", "low", "high").applyInPandas(lambda rows: link_block(rows, percent), "a long, b long")
     groups = connected_components(links)
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from checkpost.llm import decontamination, language_id, near_duplicates, sharding
 from checkpost.llm.columns import read_table
 from checkpost.llm.queries import SHARDS, mix_documents
+from checkpost.operators.dealing import SMALL_KEYS, send_if_few
 from checkpost.session import run_dir
 
 
@@ -26,7 +27,11 @@ def keep_identified(spark: SparkSession, docs: DataFrame, base: str) -> DataFram
 
 
 def without(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Documents but for those found, by `doc_id` and `text_hash`; rows may share an id."""
+    """Documents but for those found, by `doc_id` and `text_hash`; rows may share an id.
+
+    What was found is sent to the documents, whose texts would take much disk in a shuffle.
+    """
+    found = send_if_few(found, SMALL_KEYS)
     same_id = F.col("docs.doc_id").eqNullSafe(F.col("found.doc_id"))
     return docs.alias("docs").join(found.alias("found"), same_id & (F.xxhash64("docs.text") == F.col("found.text_hash")), "left_anti")
 

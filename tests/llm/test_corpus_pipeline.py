@@ -45,6 +45,23 @@ def test_whole_run(spark, tmp_path):
     assert gone[4] == set()
 
 
+def test_texts_are_not_shuffled_to_leave_out_what_was_found(spark, monkeypatch):
+    """Also where Spark takes the found ones for too many to be sent around."""
+    docs = spark.range(100).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    found = docs.where("doc_id < 30").select("doc_id", F.xxhash64("text").alias("text_hash"))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        for known in [corpus_pipeline.SMALL_KEYS, 0]:
+            monkeypatch.setattr(corpus_pipeline, "SMALL_KEYS", known)
+            kept = corpus_pipeline.without(docs, found)
+            assert ("Exchange hashpartitioning" in kept._jdf.queryExecution().executedPlan().toString()) == (known == 0)
+            assert {r.doc_id for r in kept.collect()} == set(range(30, 100))
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_empty_tables(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     docs.write.parquet(f"{tmp_path}/documents.parquet")

@@ -105,3 +105,14 @@ def test_a_long_chain_is_compared_link_by_link(spark, monkeypatch):
     for row in near_duplicates.compared_sets(spark.createDataFrame(placed, "node long, root long, n long, id long, text_hash long"), candidates).collect():
         parts.setdefault(row.part, set()).add(row.node)
     assert parts == {b: {a, b} for a, b in chain} | {500: {500, 501, 502}}
+
+
+def test_only_compared_texts_are_shuffled(spark, monkeypatch):
+    """Also where those to compare are too many to be sent around with all their columns. The texts are made up."""
+    monkeypatch.setattr(near_duplicates, "SMALL_ROWS", 10)
+    own = spark.range(1000).select("id", F.concat(F.lit("text "), "id").alias("text")).withColumn("text_hash", F.xxhash64("text")).checkpoint()
+    wanted = own.where("id % 10 = 0").select("id", "text_hash", F.explode(F.array(F.lit(1), F.lit(2))).alias("part")).checkpoint()
+    texts = near_duplicates.texts_of(own, wanted)
+    assert sorted((r.part, r.text) for r in texts.collect()) == sorted((k, f"text {i}") for i in range(0, 1000, 10) for k in (1, 2))
+    plan = texts._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin [text_hash" in plan and "LeftSemi" in plan
