@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from checkpost.operators.dealing import deal_evenly
 
 CATEGORICAL = ["driver_gender", "stop_duration"]
+#: Training rows in a task, about: the forest keeps some 330 bytes for each and reads them again for every level of its trees.
+TRAINING_ROWS = 250_000
 
 
 def training_frame(ledger: DataFrame, target: str) -> DataFrame:
@@ -50,7 +52,7 @@ def train_and_evaluate(ledger: DataFrame, target: str, seed: int = 42, test_frac
     data = training_frame(ledger, target)
     train, test = data.randomSplit([1 - test_fraction, test_fraction], seed=seed)
     train_rows = train.count()
-    model = classifier_pipeline().fit(deal_evenly(train, train_rows))
+    model = classifier_pipeline().fit(deal_evenly(train, train_rows, TRAINING_ROWS))
     scored = model.transform(test)
     acc = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(scored)
     majority = train.groupBy("label_text").count().orderBy(F.col("count").desc(), "label_text").limit(1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from checkpost.operators import audit, cleaning, dealing, prediction, profiling
+from checkpost.operators import audit, cleaning, dealing, models, prediction, profiling
 from checkpost.plans import batches
 from checkpost.schema import LEDGER_SCHEMA, RAW_SCHEMA
 from checkpost.streaming.common import read_all_epochs, write_epoch
@@ -35,6 +35,25 @@ def test_only_many_rows_are_dealt_evenly(spark):
     assert dealing.deal_evenly(rows, 1000) is rows
 
 
+def test_a_task_of_the_forest_gets_a_quarter_of_a_million_rows_at_most(spark, monkeypatch):
+    """The forest is replaced by a list of what it would be trained on."""
+
+    class Trained(Exception):
+        pass
+
+    class Forest:
+        def fit(self, rows):
+            raise Trained(rows.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect())
+
+    monkeypatch.setattr(models, "classifier_pipeline", Forest)
+    stop = {f.name: F.lit(None).cast(f.dataType) for f in LEDGER_SCHEMA.fields} | {"stop_outcome": F.lit("Arrest")}
+    ledger = spark.range(0, 900_000, 1, 1).select(*[value.alias(name) for name, value in stop.items()])
+    with pytest.raises(Trained) as trained:
+        models.train_and_evaluate(ledger, "stop_outcome")
+    sizes = trained.value.args[0]
+    assert sum(sizes) > 700_000 and max(sizes) <= 260_000
+
+
 def test_rows_of_one_batch_are_read_by_many_tasks(spark, tmp_path):
     """Also where the stored rows are too many to be sent around."""
     write_epoch(spark.range(0, 1000, 1, 8), 0, f"{tmp_path}/rows")
