@@ -28,6 +28,20 @@ def test_more_rows_make_more_tasks(raw, monkeypatch, group, found):
     assert grouped.count() == found
 
 
+def test_logs_are_read_twice_to_clean_them(raw):
+    """Once for the median age, which also gives the number of rows, and once to clean them."""
+    context = raw.sparkSession.sparkContext
+    read = context.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    again = raw.sparkSession.createDataFrame(context.parallelize(raw.collect(), 2).map(counted), RAW_SCHEMA)
+    assert cleaning.clean_stops(again).count() == 200
+    assert read.value == 2 * 400
+
+
 def test_only_many_rows_are_dealt_evenly(spark):
     rows = spark.range(0, 1000, 1, 1)
     sizes = dealing.deal_evenly(rows, 1000, each=50).rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
